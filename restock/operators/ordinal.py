@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from restock.session import workspace
+from restock.session import stage
 
 BLOCK_ROWS = 1 << 16
 _LOCAL_BITS = 33   # monotonically_increasing_id keeps the row number in the low 33 bits
@@ -50,12 +50,11 @@ def global_positions(df: DataFrame, order_cols: list[str | Column], out_col: str
     consecutive positions does not change the result.
 
     The range bounds come from sampling, and two evaluations of the same plan
-    may sample differently, so the numbered rows are checkpointed to reliable
-    storage once and both the counts and the rows are read from that copy.
-    This also keeps positions stable when an executor is lost.
+    may sample differently, so the numbered rows are written once as a stage
+    table and both the counts and the rows are read from that copy.  This
+    also keeps positions stable when an executor is lost.
     """
     spark = df.sparkSession
-    workspace(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     t = df.withColumn("_tie", F.rand(seed))
@@ -63,7 +62,8 @@ def global_positions(df: DataFrame, order_cols: list[str | Column], out_col: str
     t = t.withColumn("_mid", F.monotonically_increasing_id())
     t = t.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS)) \
          .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))) \
-         .drop("_mid").checkpoint(eager=True)
+         .drop("_mid")
+    t = stage(t, "positions")
     # One row per range partition: bounded by the partition count, safe to broadcast.
     counts = t.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from restock.functions import cells as C
 from restock.profiles import CORE, Profile
+from restock.session import stage
 from restock.sources.drops import ParsedDrops, drop_file_manifest, missing_columns
 
 REASONS = ("missing_column", "null", "not_numeric", "out_of_range", "duplicate")
@@ -107,6 +108,17 @@ def flag_rows(rows: DataFrame, profile: Profile = CORE, rules: Sequence[RowRule]
     return t.withColumn("is_bad", F.size("reasons") > 0)
 
 
+def grade(parsed: ParsedDrops, profile: Profile = CORE, rules: Sequence[RowRule] = ()) -> tuple[DataFrame, DataFrame]:
+    """Flagged rows and per-file stats, with the flagged rows written once as a stage table.
+
+    Stats, alerts and routing all read the flags; staging keeps the duplicate
+    check and the rules from running once per reader, and cuts the lineage so
+    a lost executor does not replay the parse.
+    """
+    flags = stage(flag_rows(parsed.rows, profile, rules), "flagged_rows")
+    return flags, file_quality_stats(parsed, flags, profile)
+
+
 def null_required_cells(rows: DataFrame, profile: Profile = CORE) -> DataFrame:
     """Every null cell of a required column present in the file's header."""
     req = F.array(*[F.lit(c) for c in profile.null_checked])

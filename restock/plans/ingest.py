@@ -40,8 +40,9 @@ def run_partition(run_id: str) -> str:
     return f"run-{run_id}"
 
 
-def parsed_at(spark: SparkSession, data_dir: str) -> ParsedDrops:
-    return parse_drops(read_table(spark, data_dir, "drop_files"), read_table(spark, data_dir, "drop_lines"))
+def parsed_at(spark: SparkSession, data_dir: str, materialize: bool = False) -> ParsedDrops:
+    return parse_drops(read_table(spark, data_dir, "drop_files"), read_table(spark, data_dir, "drop_lines"),
+                       materialize=materialize)
 
 
 def pending_files(drop_files: DataFrame, consumed: DataFrame | None, run_id: str) -> DataFrame:
@@ -77,9 +78,9 @@ def ingest_drops(spark: SparkSession, drop_files: DataFrame, drop_lines: DataFra
     listing = pending_files(drop_files, consumed, run_id)
     lines = drop_lines.join(listing.select("file_name"), "file_name", "left_semi") if consumed is not None \
         else drop_lines
-    parsed = parse_drops(listing, lines)
-    flags = Q.flag_rows(parsed.rows, CORE, rules).persist(StorageLevel.MEMORY_AND_DISK)
-    stats = Q.file_quality_stats(parsed, flags).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parse_drops(listing, lines, materialize=True)
+    flags, stats = Q.grade(parsed, CORE, rules)
+    stats = stats.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         existing = sinks.read_if_exists(spark, f"{out_dir}/ingestion_stats")
         base = sinks.max_id_excluding(existing, "id", "run_id", run_id)
@@ -101,7 +102,6 @@ def ingest_drops(spark: SparkSession, drop_files: DataFrame, drop_lines: DataFra
     result = spark.read.parquet(f"{out_dir}/ingestion_stats").filter(this_run) \
         .join(spark.read.parquet(f"{out_dir}/consumed").filter(this_run)
               .select("file_name", "route"), "file_name")
-    stats.unpersist()
     return result.select(
         "file_name", "rows_total", "rows_valid", "rows_invalid",
         F.col("error_summary.missing_column").alias("missing_column"),
@@ -180,9 +180,9 @@ def rule_suite_results_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stats_at(spark: SparkSession, data_dir: str) -> tuple[ParsedDrops, DataFrame, DataFrame]:
-    parsed = parsed_at(spark, data_dir)
-    flags = Q.flag_rows(parsed.rows)
-    return parsed, flags, Q.file_quality_stats(parsed, flags)
+    parsed = parsed_at(spark, data_dir, materialize=True)
+    flags, stats = Q.grade(parsed)
+    return parsed, flags, stats
 
 
 def file_quality_stats_at(spark: SparkSession, data_dir: str) -> DataFrame:

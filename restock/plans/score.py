@@ -27,12 +27,12 @@ SCORING_TIME = datetime(2026, 4, 1, 0, 0, 0)
 
 
 def routed_rows(parsed: ParsedDrops) -> DataFrame:
-    flags = Q.flag_rows(parsed.rows)
-    return Q.route_rows(flags, Q.file_quality_stats(parsed, flags))
+    flags, stats = Q.grade(parsed)
+    return Q.route_rows(flags, stats)
 
 
 def good_rows_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.good_zone_rows(routed_rows(parsed_at(spark, data_dir)))
+    return S.good_zone_rows(routed_rows(parsed_at(spark, data_dir, materialize=True)))
 
 
 def max_log_id(*logs: DataFrame | None) -> int:

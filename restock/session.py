@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -19,6 +20,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "16g",
 }
 
 
@@ -63,3 +66,17 @@ def job_folder(spark: SparkSession, job: str, *keys: str) -> str:
     """
     digest = hashlib.sha1("\x1f".join(keys).encode()).hexdigest()[:16]
     return f"{workspace(spark)}/restock/{job}/{digest}"
+
+
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
+
+    This cuts the lineage: later readers scan the written table (with column
+    pruning) instead of recomputing the plan, and a lost executor does not
+    replay it.  Each call writes a fresh folder, so frames returned earlier
+    stay valid.
+    """
+    spark = df.sparkSession
+    path = f"{workspace(spark)}/restock/stage/{label}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from restock.functions import cells as C
 from restock.profiles import CORE, Profile
+from restock.session import stage
 
 BLOCK_LINES = 1 << 16
 
@@ -81,7 +82,8 @@ def clean_lines(drop_lines: DataFrame) -> DataFrame:
     return lines.withColumn("text", no_bom).withColumn("blank", F.trim(F.col("text")) == "")
 
 
-def parse_drops(drop_files: DataFrame, drop_lines: DataFrame, block_lines: int = BLOCK_LINES) -> ParsedDrops:
+def parse_drops(drop_files: DataFrame, drop_lines: DataFrame, block_lines: int = BLOCK_LINES,
+                materialize: bool = False) -> ParsedDrops:
     """Parse every ``.csv`` drop under its own header.
 
     ``rows``: file_name, row_idx (0-based among data rows), header (names in
@@ -90,6 +92,9 @@ def parse_drops(drop_files: DataFrame, drop_lines: DataFrame, block_lines: int =
     row_count for every ``.csv`` file of ``drop_files``, including files with
     no lines.  A file with no lines, or with a data row wider than its header,
     is unreadable and contributes no rows.
+
+    With ``materialize`` the ranked lines are written once as a stage table, so jobs that
+    read the rows and the file listing several times rank the lines once.
     """
     lines = clean_lines(drop_lines)
     with_lines = lines.groupBy("file_name").agg(F.lit(True).alias("has_lines"))
@@ -100,6 +105,8 @@ def parse_drops(drop_files: DataFrame, drop_lines: DataFrame, block_lines: int =
         .withColumn("width", F.size("raw"))
     w = Window.partitionBy("file_name", "_blk").orderBy("line_no")
     ranked = body.withColumn("_rk", F.row_number().over(w))
+    if materialize:
+        ranked = stage(ranked, "ranked_lines")
 
     blocks = ranked.groupBy("file_name", "_blk").agg(
         F.max("_rk").alias("_n"),
@@ -132,7 +139,10 @@ def parse_drops(drop_files: DataFrame, drop_lines: DataFrame, block_lines: int =
              .otherwise(F.lit(0)).cast("long").alias("row_count"),
         )
 
-    joined = ranked.join(blocks.select("file_name", "_blk", "_off", "header", "readable"), ["file_name", "_blk"])
+    # The block table is the build side; the lines are already partitioned by
+    # (file, block) from the ranking, so only the small side moves.
+    per_block = blocks.select("file_name", "_blk", "_off", "header", "readable").hint("shuffle_hash")
+    joined = ranked.join(per_block, ["file_name", "_blk"])
     data = joined.withColumn("_pos", F.col("_off") + F.col("_rk") - 1) \
                  .filter(F.col("readable") & (F.col("_pos") >= 1))
     vals = F.transform(F.col("header"), lambda h, i: _read_cell(F.get(F.col("raw"), i)))
