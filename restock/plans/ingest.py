@@ -15,7 +15,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from restock.operators import quality as Q
@@ -45,17 +45,25 @@ def parsed_at(spark: SparkSession, data_dir: str, materialize: bool = False) ->
                        materialize=materialize)
 
 
-def pending_files(drop_files: DataFrame, consumed: DataFrame | None, run_id: str) -> DataFrame:
+def pending_files(drop_files: DataFrame, consumed: DataFrame | None, run_part: str) -> DataFrame:
     """Listing rows not consumed by an earlier run (a repeat of the same run sees them again)."""
     if consumed is None:
         return drop_files
-    earlier = consumed.filter(F.col("run_id") != run_id).select("file_name")
+    earlier = consumed.filter(F.col("run") != run_part).select("file_name")
     return drop_files.join(earlier, "file_name", "left_anti")
 
 
+# Up to this many files per run, stats ids come from one window over the run's
+# stats rows (a checked, bounded size); beyond it, from the distributed numbering.
+SMALL_RUN_FILES = 100_000
+
+
 def ingestion_stats_rows(stats: DataFrame, run_id: str, now: datetime, id_base: int) -> DataFrame:
     """Ingestion log rows with ids after ``id_base`` in file-name order."""
-    ranked = global_positions(stats, ["file_name"], "_pos")
+    if stats.count() <= SMALL_RUN_FILES:
+        ranked = stats.withColumn("_pos", F.row_number().over(Window.orderBy("file_name")) - 1)
+    else:
+        ranked = global_positions(stats, ["file_name"], "_pos")
     return ranked.select(
         (F.col("_pos") + F.lit(id_base + 1)).cast("long").alias("id"),
         F.lit(run_id).alias("run_id"),
@@ -66,24 +74,39 @@ def ingestion_stats_rows(stats: DataFrame, run_id: str, now: datetime, id_base:
 
 
 def ingest_drops(spark: SparkSession, drop_files: DataFrame, drop_lines: DataFrame, out_dir: str,
-                 now: datetime, rules: tuple[Q.RowRule, ...] = ()) -> DataFrame:
+                 now: datetime, rules: tuple[Q.RowRule, ...] = (), run_key: str | None = None,
+                 materialize: bool = True, id_base: int | None = None, skip_consumed: bool = True) -> DataFrame:
     """Ingest every pending ``.csv`` drop and return one graded row per file.
 
     Writes under ``out_dir``: ``ingestion_stats``, ``alerts``, ``routed_rows``
-    (partitioned by zone: the good and bad row tables) and ``consumed``.
+    (partitioned by zone: the good and bad row tables) and, last, ``consumed``
+    (one record per raw file, the run's completion record).  ``run_key``
+    names the run's partition (default: derived from ``now``); writing the
+    same run again replaces its partitions.  Stats ids follow ``id_base``
+    (default: the largest id of earlier runs).  ``skip_consumed`` leaves out
+    files an earlier run consumed; a caller whose source already yields each
+    file once (the file stream) may turn it off.
     """
     run_id = run_id_of(now)
-    run = F.lit(run_partition(run_id)).alias("run")
-    consumed = sinks.read_if_exists(spark, f"{out_dir}/consumed")
-    listing = pending_files(drop_files, consumed, run_id)
+    part = run_key or run_partition(run_id)
+    run = F.lit(part).alias("run")
+    consumed = sinks.read_if_exists(spark, f"{out_dir}/consumed") if skip_consumed else None
+    listing = pending_files(drop_files, consumed, part)
     lines = drop_lines.join(listing.select("file_name"), "file_name", "left_semi") if consumed is not None \
         else drop_lines
-    parsed = parse_drops(listing, lines, materialize=True)
-    flags, stats = Q.grade(parsed, CORE, rules)
+    parsed = parse_drops(listing, lines, materialize=materialize)
+    if materialize:
+        flags, stats = Q.grade(parsed, CORE, rules)
+    else:
+        flags = Q.flag_rows(parsed.rows, CORE, rules).persist(StorageLevel.MEMORY_AND_DISK)
+        stats = Q.file_quality_stats(parsed, flags)
     stats = stats.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        existing = sinks.read_if_exists(spark, f"{out_dir}/ingestion_stats")
-        base = sinks.max_id_excluding(existing, "id", "run_id", run_id)
+        if id_base is None:
+            existing = sinks.read_if_exists(spark, f"{out_dir}/ingestion_stats")
+            base = sinks.max_id_excluding(existing, "id", "run", part)
+        else:
+            base = id_base
         sinks.overwrite_partitions(ingestion_stats_rows(stats, run_id, now, base).select("*", run),
                                    f"{out_dir}/ingestion_stats", ["run"])
         sinks.overwrite_partitions(Q.quality_alerts(stats).select("*", F.lit(run_id).alias("run_id"), run),
@@ -97,8 +120,9 @@ def ingest_drops(spark: SparkSession, drop_files: DataFrame, drop_lines: DataFra
                          F.lit(run_id).alias("run_id"), run),
             f"{out_dir}/consumed", ["run"])
     finally:
+        stats.unpersist()
         flags.unpersist()
-    this_run = F.col("run") == run_partition(run_id)
+    this_run = F.col("run") == part
     result = spark.read.parquet(f"{out_dir}/ingestion_stats").filter(this_run) \
         .join(spark.read.parquet(f"{out_dir}/consumed").filter(this_run)
               .select("file_name", "route"), "file_name")

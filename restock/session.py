@@ -58,13 +58,17 @@ def workspace(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+# Part of every job folder's key; raised whenever a sink's layout changes.
+OUTPUT_LAYOUT = 3
+
+
 def job_folder(spark: SparkSession, job: str, *keys: str) -> str:
     """A deterministic output folder for ``job`` run over the inputs ``keys``.
 
     The same inputs map to the same folder, so a rerun overwrites its own
     outputs instead of adding new ones.
     """
-    digest = hashlib.sha1("\x1f".join(keys).encode()).hexdigest()[:16]
+    digest = hashlib.sha1("\x1f".join([f"layout{OUTPUT_LAYOUT}", *keys]).encode()).hexdigest()[:16]
     return f"{workspace(spark)}/restock/{job}/{digest}"
 
 
