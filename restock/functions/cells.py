@@ -51,11 +51,10 @@ def to_number(c: Column | str) -> Column:
 
 
 def canonical_cell(c: Column | str) -> Column:
-    """Text that is equal for equal cells: numbers by value, text verbatim."""
+    """Text that is equal for equal cells: numbers by value, text verbatim, null stays null."""
     cc = col_of(c)
-    return F.when(cc.isNull(), F.lit(None).cast("string")) \
-        .when(is_numeric(cc), F.concat(F.lit("n:"), (to_number(cc) + F.lit(0.0)).cast("string"))) \
-        .otherwise(F.concat(F.lit("t:"), cc))
+    number = F.concat(F.lit("n:"), (to_number(cc) + F.lit(0.0)).cast("string"))
+    return F.coalesce(number, F.concat(F.lit("t:"), cc))
 
 
 def truncate_to_long(c: Column | str) -> Column:

@@ -93,10 +93,19 @@ def with_duplicate_flag(rows: DataFrame) -> DataFrame:
 def flag_rows(rows: DataFrame, profile: Profile = CORE, rules: Sequence[RowRule] = ()) -> DataFrame:
     """Add ``reasons`` (rules broken, in fixed order, each once) and ``is_bad`` to parsed rows."""
     t = with_duplicate_flag(rows)
+    # Each checked cell is looked up and read as a number once per row.
+    checked = list(dict.fromkeys([*profile.null_checked, *[c for c, _, _ in profile.domains]]))
+    for i, c in enumerate(checked):
+        t = t.withColumn(f"_p{i}", F.array_contains(F.col("header"), c)).withColumn(f"_v{i}", _cell(c))
+    idx = {c: i for i, c in enumerate(checked)}
+    for c, _, _ in profile.domains:
+        t = t.withColumn(f"_n{idx[c]}", C.to_number(F.col(f"_v{idx[c]}")))
     missing = F.size(missing_columns(F.col("header"), profile.required)) > 0
-    nulls = _any([null_flag(c) for c in profile.null_checked])
-    not_num = _any([not_numeric_flag(c) for c, _, _ in profile.domains])
-    out_rng = _any([out_of_range_flag(c, lo, hi) for c, lo, hi in profile.domains])
+    nulls = _any([F.col(f"_p{idx[c]}") & F.col(f"_v{idx[c]}").isNull() for c in profile.null_checked])
+    not_num = _any([F.col(f"_p{idx[c]}") & F.col(f"_v{idx[c]}").isNotNull() & F.col(f"_n{idx[c]}").isNull()
+                    for c, _, _ in profile.domains])
+    out_rng = _any([F.col(f"_n{idx[c]}").isNotNull() & ~F.col(f"_n{idx[c]}").between(lo, hi)
+                    for c, lo, hi in profile.domains])
     tags = [
         F.when(missing, F.lit("missing_column")),
         F.when(nulls, F.lit("null")),
@@ -104,7 +113,8 @@ def flag_rows(rows: DataFrame, profile: Profile = CORE, rules: Sequence[RowRule]
         F.when(out_rng, F.lit("out_of_range")),
         F.when(F.col("_dup"), F.lit("duplicate")),
     ] + [F.when(F.coalesce(r.broken, F.lit(False)), F.lit(f"custom:{r.name}")) for r in rules]
-    t = t.withColumn("reasons", F.array_compact(F.array(*tags))).drop("_dup")
+    scratch = [f"_{k}{i}" for i in range(len(checked)) for k in "pvn"]
+    t = t.withColumn("reasons", F.array_compact(F.array(*tags))).drop("_dup", *scratch)
     return t.withColumn("is_bad", F.size("reasons") > 0)
 
 

@@ -51,12 +51,11 @@ def _unquote_expr(cell: Column) -> Column:
     return F.when(quoted, inner).otherwise(cell)
 
 
-def _read_cell(cell: Column) -> Column:
-    """Unquote a raw cell and turn null tokens into nulls."""
-    u = _unquote_expr(cell)
-    return F.when(cell.isNull(), F.lit(None).cast("string")) \
-        .when(F.array_contains(F.expr(C.NULL_TOKEN_SQL), u), F.lit(None).cast("string")) \
-        .otherwise(u)
+def _read_cells(raw: Column, header: Column) -> Column:
+    """Cells in header order: unquoted, null tokens as nulls, padded with nulls."""
+    padded = F.transform(header, lambda h, i: F.get(raw, i))
+    unquoted = F.transform(padded, _unquote_expr)
+    return F.transform(unquoted, lambda u: F.when(~u.isin(*C.NULL_TOKENS), u))
 
 
 def _header_names(raw_header: Column) -> Column:
@@ -145,7 +144,7 @@ def parse_drops(drop_files: DataFrame, drop_lines: DataFrame, block_lines: int =
     joined = ranked.join(per_block, ["file_name", "_blk"])
     data = joined.withColumn("_pos", F.col("_off") + F.col("_rk") - 1) \
                  .filter(F.col("readable") & (F.col("_pos") >= 1))
-    vals = F.transform(F.col("header"), lambda h, i: _read_cell(F.get(F.col("raw"), i)))
+    vals = _read_cells(F.col("raw"), F.col("header"))
     rows = data.select(
         "file_name",
         (F.col("_pos") - 1).cast("long").alias("row_idx"),
