@@ -36,6 +36,8 @@ def ledger_names(ledger_lines: DataFrame | None) -> DataFrame | None:
 def good_zone_rows(routed: DataFrame) -> DataFrame:
     """Rows of the good zone, renumbered as they sit in their output file."""
     good = routed.filter(F.col("zone") == "good")
+    if "cells" not in good.columns:
+        good = good.withColumn("cells", F.map_from_arrays("header", "vals"))
     ranked = rank_within(good.select("output_name", "row_idx", "header", "cells"), ["output_name"], "row_idx",
                          "_pos")
     return ranked.select(F.col("output_name").alias("file_name"), F.col("_pos").alias("row_idx"), "header", "cells")

@@ -94,7 +94,7 @@ def ingest_drops(spark: SparkSession, drop_files: DataFrame, drop_lines: DataFra
     listing = pending_files(drop_files, consumed, part)
     lines = drop_lines.join(listing.select("file_name"), "file_name", "left_semi") if consumed is not None \
         else drop_lines
-    parsed = parse_drops(listing, lines, materialize=materialize)
+    parsed = parse_drops(listing, lines)
     if materialize:
         flags, stats = Q.grade(parsed, CORE, rules)
     else:
@@ -112,7 +112,7 @@ def ingest_drops(spark: SparkSession, drop_files: DataFrame, drop_lines: DataFra
         sinks.overwrite_partitions(Q.quality_alerts(stats).select("*", F.lit(run_id).alias("run_id"), run),
                                    f"{out_dir}/alerts", ["run"])
         routed = Q.route_rows(flags, stats).select(
-            "zone", "output_name", "file_name", "row_idx", "header", "vals", "cells", "reasons",
+            "zone", "output_name", "file_name", "row_idx", "header", "vals", "reasons",
             F.lit(run_id).alias("run_id"), run)
         sinks.overwrite_partitions(routed, f"{out_dir}/routed_rows", ["zone", "run"])
         sinks.overwrite_partitions(
