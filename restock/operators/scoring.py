@@ -8,7 +8,7 @@ column expressions over the item array in the row itself, without a shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from restock.functions import cells as C
@@ -16,6 +16,8 @@ from restock.operators.ordinal import global_positions, rank_within
 from restock.profiles import CORE
 
 MAX_SOURCE_CHARS = 20
+# Up to this many pending files are ranked in one window; more use the distributed numbering.
+SMALL_FILE_SET = 100_000
 DEFAULT_SOURCE = "webapp"
 SCHEDULED_SOURCE = "scheduled"
 FEATURES_TYPE = "struct<order_dow:int,order_hour_of_day:int,days_since_prior:double>"
@@ -48,7 +50,13 @@ def unscored_files(good_names: DataFrame, ledger: DataFrame | None) -> DataFrame
     pending = good_names.select("file_name").distinct()
     if ledger is not None:
         pending = pending.join(ledger, "file_name", "left_anti")
-    ranked = global_positions(pending, [F.col("file_name").cast("binary")], "_pos")
+    order = F.col("file_name").cast("binary")
+    pending = pending.persist()
+    if pending.count() <= SMALL_FILE_SET:
+        # A checked, bounded set of names: one window ranks them.
+        ranked = pending.withColumn("_pos", F.row_number().over(Window.orderBy(order)) - 1)
+    else:
+        ranked = global_positions(pending, [order], "_pos")
     return ranked.select("file_name", (F.col("_pos") + 1).cast("int").alias("position"))
 
 
