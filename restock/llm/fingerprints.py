@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
-from restock.llm.words import mix, split_words, window_hashes
+from restock.llm.words import mix, word_hashes
 
 SAMPLES = 128
 TERMS = 1 << 16          # words are hashed to so many terms
@@ -26,50 +26,54 @@ _CODES = 256             # a sample is kept as one byte
 
 
 @lru_cache(maxsize=1)
-def _variates() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per term and draw: a gamma(2,1) variate, the logarithm of another and a uniform one."""
+def _variates() -> tuple[np.ndarray, ...]:
+    """Per term and draw: a gamma(2,1) variate, the logarithm of another, a uniform one, and the value at weight 1."""
     def uniform(stream: int) -> np.ndarray:
         at = np.arange(TERMS * SAMPLES, dtype=np.uint64) + np.uint64((stream + 1) << 40)
         return ((mix(at) >> np.uint64(40)).astype(np.float32) + np.float32(0.5)) / np.float32(1 << 24)
 
     rate = -np.log(uniform(0)) - np.log(uniform(1))
     depth = np.log(-np.log(uniform(2)) - np.log(uniform(3)))
-    return tuple(x.reshape(TERMS, SAMPLES) for x in (rate, depth, uniform(4)))
+    shift = uniform(4)
+    return tuple(x.reshape(TERMS, SAMPLES) for x in (rate, depth, shift, depth - rate * (1 - shift)))
 
 
 def weighted_samples(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """One byte for each draw over terms (0 to TERMS - 1, distinct) with positive weights."""
-    rate_of, depth_of, shift_of = _variates()
-    best, code = np.full(SAMPLES, np.inf, np.float32), np.zeros(SAMPLES, np.uint64)
-    draws = np.arange(SAMPLES)
+    """One byte for each draw over terms (0 to TERMS - 1, distinct) with weights of at least 1.
+
+    A term's value is the same at all weights of one level, so the smallest
+    value itself tells the sampled term and level.
+    """
+    rate_of, depth_of, shift_of, single = _variates()
+    least = np.full(SAMPLES, np.inf, np.float32)
     for at in range(0, len(terms), 512):
-        some = terms[at:at + 512]
-        rate, shift = rate_of[some], shift_of[some]
-        level = np.log(weights[at:at + 512]).astype(np.float32)[:, None] / rate
-        level += shift
-        np.floor(level, out=level)
-        value = depth_of[some] - rate * (level - shift + 1)
-        first = value.argmin(axis=0)
-        least = value[first, draws]
-        better = least < best
-        best[better] = least[better]
-        found = some[first].astype(np.uint64) * np.uint64(1 << 20) + level[first, draws].astype(np.int64).view(np.uint64)
-        code[better] = found[better]
-    return (mix(code + draws.astype(np.uint64)) % np.uint64(_CODES)).astype(np.uint8)
-
-
-def text_fingerprint(text: str | None) -> str:
-    """The fingerprint of one text in hex; all zeros for a null text or one without words."""
-    words = window_hashes(split_words(text), 1)
-    if not len(words):
-        return "00" * SAMPLES
-    terms, counts = np.unique((words % np.uint64(TERMS)).astype(np.int64), return_counts=True)
-    return weighted_samples(terms, counts).tobytes().hex()
+        some, heavy = terms[at:at + 512], weights[at:at + 512] > 1
+        if not heavy.all():
+            np.minimum(least, single[some[~heavy]].min(axis=0), out=least)
+        if heavy.any():
+            some, weight = some[heavy], np.log(weights[at:at + 512][heavy]).astype(np.float32)
+            rate, shift = rate_of[some], shift_of[some]
+            level = np.floor(weight[:, None] / rate + shift)
+            np.minimum(least, (depth_of[some] - rate * (level + 1 - shift)).min(axis=0), out=least)
+    return (mix(least.view(np.uint32).astype(np.uint64)) % np.uint64(_CODES)).astype(np.uint8)
+
+
+def text_fingerprints(texts: pd.Series) -> list[str]:
+    """The fingerprint of each text in hex; all zeros for a null text or one without words."""
+    words, bounds = word_hashes(texts)
+    terms = (words % np.uint64(TERMS)).astype(np.int64)
+    found = []
+    for start, end in zip(bounds[:-1], bounds[1:]):
+        own = np.sort(terms[start:end])
+        first = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]])) if len(own) else own
+        counts = np.diff(np.append(first, len(own)))
+        found.append(weighted_samples(own[first], counts).tobytes().hex() if len(own) else "00" * SAMPLES)
+    return found
 
 
 @F.pandas_udf(StringType())
 def _fingerprints(texts: pd.Series) -> pd.Series:
-    return texts.map(text_fingerprint).astype(object)
+    return pd.Series(text_fingerprints(texts), dtype=object)
 
 
 @F.pandas_udf(DoubleType())

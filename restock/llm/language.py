@@ -22,19 +22,19 @@ from pyspark.sql import functions as F
 
 from restock.sources.tables import read_table
 
-SAMPLE_CHARS = 40_000      # about as much text is learned for each language
+SAMPLE_CHARS = 20_000      # about as much text is learned for each language
 EXCERPT_CHARS = 1_000      # taken from one labelled document, at a hashed place
 BLOCK_CHARS = 1_024        # phrases end at block borders; every block of a text is parsed
 UNDETERMINED = "und"
+_GROUP_CHARS = 1 << 21     # parsed side by side
 
 
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
-def _letters(text: str | None) -> str:
-    """Lower-cased letters with one space for each run of anything else; empty if there is no letter."""
-    found = _NO_LETTERS.sub(" ", text.lower()).strip() if text else ""
-    return found if any(map(str.isalpha, found)) else ""
+def _letters(text: str) -> str:
+    """Lower-cased letters with one space for each run of anything else."""
+    return _NO_LETTERS.sub(" ", text.lower()).strip()
 
 
 def sample_texts(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS) -> dict[str, str]:
@@ -91,16 +91,24 @@ def suffix_automaton(text: str) -> list[dict[str, int]]:
     return moves
 
 
+@lru_cache(maxsize=1)
+def _is_letter() -> np.ndarray:
+    return np.array([chr(point).isalpha() for point in range(0x110000)])
+
+
 class CrossParser:
     """Counts the phrases that texts need against each language's sample."""
 
     def __init__(self, samples: tuple[tuple[str, str], ...]):
         self.langs = [lang for lang, _ in samples]
-        letters = sorted(set("".join(text for _, text in samples)) | {" "})
-        self.codes = np.zeros(0x110000, np.uint8 if len(letters) < 255 else np.uint16)
-        for code, letter in enumerate(letters, 1):
-            self.codes[ord(letter)] = code
-        width = len(letters) + 1                        # code 0 stands for letters that no sample has
+        letters = [" ", *sorted(set("".join(text for _, text in samples)) - {" "})]
+        # Code 0 stands for anything but letters, the last code for letters that no sample has.
+        width = len(letters) + 1
+        self.codes = np.where(_is_letter(), width - 1, 0).astype(np.int32)
+        for code, letter in enumerate(letters):
+            for form in (letter, letter.upper()):
+                if len(form) == 1:
+                    self.codes[ord(form)] = code
         self.tables, self.bits = [], []
         for _, text in samples:
             moves = suffix_automaton(text)
@@ -116,26 +124,46 @@ class CrossParser:
             self.bits.append(np.log2(len(text) + 2))
 
     def phrases(self, texts: list[str]) -> np.ndarray:
-        """A row per text and a column per language: phrases needed times the bits to name one."""
-        blocks = [text[at:at + BLOCK_CHARS] for text in texts for at in range(0, len(text), BLOCK_CHARS)]
-        owner = np.repeat(np.arange(len(texts)), [-(-len(text) // BLOCK_CHARS) for text in texts])
-        order = np.argsort([-len(b) for b in blocks], kind="stable")
-        sizes = np.array([len(blocks[i]) for i in order], np.int64)
+        """A row per text and a column per language: phrases needed times the bits to name one.
+
+        A text without a letter needs none.
+        """
+        needed, first, size = [], 0, 0
+        for at, text in enumerate(texts, 1):
+            size += len(text)
+            if size >= _GROUP_CHARS or at == len(texts):
+                needed.append(self._phrases(texts[first:at]))
+                first, size = at, 0
+        return np.concatenate(needed) if needed else np.zeros((0, len(self.langs)))
+
+    def _phrases(self, texts: list[str]) -> np.ndarray:
+        points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+        codes, bounds = self.codes[points], np.cumsum([0] + [len(text) for text in texts])
+        kept = codes != 0
+        kept[1:] |= kept[:-1]                              # one space for each run of other characters
+        codes, bounds = codes[kept], np.concatenate([[0], np.cumsum(kept)])[bounds]
+        sizes = np.diff(bounds)
+        blocks = -(-sizes // BLOCK_CHARS)
+        owner = np.repeat(np.arange(len(texts)), blocks)
+        part = np.arange(len(owner)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+        start = bounds[owner] + part * BLOCK_CHARS
+        length = np.minimum(bounds[owner + 1] - start, BLOCK_CHARS)
+        order = np.argsort(-length, kind="stable")
+        owner, start, length = owner[order], start[order], length[order]
         needed = np.zeros((len(texts), len(self.langs)))
-        for at in range(0, len(order), 4096):
-            size = sizes[at:at + 4096]
-            joined = "".join(blocks[i].ljust(int(size[0])) for i in order[at:at + 4096])
-            codes = self.codes[np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)]
-            columns = np.ascontiguousarray(codes.reshape(len(size), -1).T).astype(np.int32)
-            active = np.searchsorted(-size, -np.arange(len(columns)), side="left")   # blocks longer than each position
-            for lang, table in enumerate(self.tables):
-                state, count = np.zeros(len(size), np.int32), np.zeros(len(size), np.int32)
-                for column, n in zip(columns, active):
-                    entry = table[state[:n] + column[:n]]
-                    count[:n] += entry & 1
-                    state[:n] = entry >> 1
-                np.add.at(needed[:, lang], owner[order[at:at + 4096]], (count + 1) * self.bits[lang])
-        return needed
+        if not len(owner):
+            return needed
+        columns = codes[np.minimum(start + np.arange(length[0])[:, None], len(codes) - 1)]
+        active = np.searchsorted(-length, -np.arange(len(columns)), side="left")   # blocks longer than each position
+        for lang, table in enumerate(self.tables):
+            state, count = np.zeros(len(owner), np.int32), np.ones(len(owner), np.int32)
+            for column, n in zip(columns, active):
+                entry = table[state[:n] + column[:n]]
+                count[:n] += entry & 1
+                state[:n] = entry >> 1
+            needed[:, lang] = np.bincount(owner, count, len(texts)) * self.bits[lang]
+        has_letter = np.bincount(np.repeat(np.arange(len(texts)), sizes), codes != 0, len(texts)) > 0
+        return needed * has_letter[:, None]
 
 
 @lru_cache(maxsize=2)
@@ -159,14 +187,12 @@ def identify_language(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             langs, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-            cleaned = [_letters(text) for text in texts]
-            known = np.array([i for i, text in enumerate(cleaned) if text and learned], np.int64)
-            if len(known):
+            if learned and len(texts):
                 parser = cross_parser(learned)
-                needed = parser.phrases([cleaned[i] for i in known])
-                best = needed.argmin(axis=1)
-                langs[known] = np.array(parser.langs, object)[best]
-                ranked = np.sort(needed, axis=1)
+                needed = parser.phrases([text or "" for text in texts])
+                known = np.flatnonzero(needed.any(axis=1))
+                langs[known] = np.array(parser.langs, object)[needed[known].argmin(axis=1)]
+                ranked = np.sort(needed[known], axis=1)
                 scores[known] = 1 - ranked[:, 0] / ranked[:, 1] if len(parser.langs) > 1 else 1.0
             yield pd.DataFrame({"lang_pred": langs, "score": scores})
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restock.llm.groups import connected_components, sorted_groups
-from restock.llm.words import mix, split_words, window_hashes
+from restock.llm.words import distinct, mix, window_hashes, word_hashes
 from restock.session import stage
 from restock.sources.tables import read_table
 
@@ -46,9 +46,9 @@ _KEYS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64))
 _FACTORS = ((_KEYS >> np.uint64(32)) | np.uint64(1)).astype(np.uint32)[:, None]
 
 
-def shingle_set(text: str | None) -> np.ndarray:
-    """The sorted distinct hashes of a text's five-word shingles."""
-    return np.unique(window_hashes(split_words(text), SHINGLE_WORDS))
+def shingle_sets(texts: pd.Series) -> list[np.ndarray]:
+    """For each text the sorted distinct hashes of its five-word shingles."""
+    return [distinct(shingles) for shingles in window_hashes(*word_hashes(texts), SHINGLE_WORDS)]
 
 
 def set_registers(hashes: np.ndarray) -> np.ndarray:
@@ -117,11 +117,12 @@ def _likely(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
 def _shared(sets: list[np.ndarray]) -> np.ndarray:
     """Intersection sizes of all pairs of sets; shingles held by one set alone take no part."""
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    _, shingle, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    common = np.cumsum(seen > 1) - 1
-    owner, shingle = owner[seen[shingle] > 1], common[shingle[seen[shingle] > 1]]
-    order = np.argsort(shingle, kind="stable")
+    shingle = np.concatenate(sets)
+    order = np.argsort(shingle)
     owner, shingle = owner[order], shingle[order]
+    again = np.concatenate([[False], shingle[1:] == shingle[:-1], [False]])
+    common = again[1:] | again[:-1]
+    owner, shingle = owner[common], (np.cumsum(~again[:-1][common]) - 1)
     shared = np.zeros((len(sets), len(sets)), np.int64)
     for at in range(0, int(shingle[-1]) + 1 if len(shingle) else 0, 4096):
         low, high = np.searchsorted(shingle, [at, at + 4096])
@@ -146,8 +147,7 @@ def confirmed_links(nodes: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int
 def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
-        for doc, text in zip(batch["doc_id"], batch["text"]):
-            hashes = shingle_set(text)
+        for doc, hashes in zip(batch["doc_id"], shingle_sets(batch["text"])):
             sums = (int(hashes.sum(dtype=np.uint64)), int(mix(hashes + np.uint64(1)).sum(dtype=np.uint64)))
             rows.append((doc, len(hashes), *np.array(sums, np.uint64).view(np.int64).tolist(),
                          set_registers(hashes).tobytes() if len(hashes) else None))
@@ -157,7 +157,7 @@ def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         yield pd.DataFrame({"node": batch["node"], "near": batch["near"],
-                            "hashes": [shingle_set(text).tobytes() for text in batch["text"]]})
+                            "hashes": [shingles.tobytes() for shingles in shingle_sets(batch["text"])]})
 
 
 def _links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -1,4 +1,4 @@
-"""Words and word windows of a text as 64-bit hashes, computed with numpy inside tasks.
+"""Words and word windows of many texts as 64-bit hashes, computed with numpy inside tasks.
 
 A word is a run of characters other than space and the controls tab to
 carriage return; A-Z count as a-z.
@@ -6,10 +6,14 @@ carriage return; A-Z count as a-z.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 
-_BLOCK_WORDS = 1 << 18          # words hashed at a time, so a huge text needs bounded scratch memory
+_PIECE_BYTES = 1 << 20          # bytes hashed at a time, so huge texts need bounded scratch memory
 _BASE = 0x9E3779B97F4A7C15      # odd, so it has an inverse modulo 2**64
+_SPACE = re.compile(rb"[\x20\x09-\x0d]")
 _STATE: dict[str, np.ndarray] = {}
 
 
@@ -20,46 +24,101 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; faster than numpy's own function on short arrays."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of the base and of its inverse; kept for the worker's next texts."""
-    have = _STATE.get("up")
-    if have is None or len(have) < n:
-        size = max(n, 1 << 16)
+    if len(_STATE.get("up", ())) < n:
         for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
-            steps = np.full(size, base, np.uint64)
+            steps = np.full(max(n, _PIECE_BYTES + 1), base, np.uint64)
             steps[0] = 1
             _STATE[name] = np.cumprod(steps, dtype=np.uint64)
     return _STATE["up"], _STATE["down"]
 
 
-_BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-
-
-def split_words(text: str | None) -> list[bytes]:
-    """The words of a text in order; none for a null text."""
-    return text.encode("utf-8", "surrogatepass").lower().split() if text else []
-
-
-def _hash_block(words: list[bytes], size: int) -> np.ndarray:
-    data = np.frombuffer(b" ".join(words) + b" ", np.uint8)
-    up, down = _powers(len(data) + 1)
-    ends = np.flatnonzero(data == 32)
-    starts = np.concatenate([[0], ends[:-1] + 1])
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * up[:len(data)], out=total[1:])
-    first, last = starts[:len(starts) - size + 1], ends[size - 1:]
-    return mix((total[last] - total[first]) * down[first])
-
-
-def window_hashes(words: list[bytes], size: int) -> np.ndarray:
-    """A uint64 hash of every window of ``size`` consecutive words, in order.
+def _hash_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the hash of every word of some lower-cased bytes that end in a space."""
+    codes = np.frombuffer(data, np.uint8)
+    inside = np.ones(len(codes) + 1, bool)
+    inside[0] = False
+    np.logical_not((codes == 32) | ((codes >= 9) & (codes <= 13)), out=inside[1:])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    up, down = _powers(len(codes) + 1)
+    total = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * up[:len(codes)], out=total[1:])
+    return starts, mix((total[ends] - total[starts]) * down[starts])
+
+
+def _pieces(data: bytes) -> Iterator[bytes]:
+    """A long text cut before spaces into pieces of about ``_PIECE_BYTES``."""
+    at = 0
+    while len(data) - at > 2 * _PIECE_BYTES:
+        space = _SPACE.search(data, at + _PIECE_BYTES)
+        if space is None:
+            break
+        yield data[at:space.start()]
+        at = space.start()
+    yield data[at:]
+
+
+def word_hashes(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words of all texts, and bounds: text i has words bounds[i] to bounds[i + 1].
+
+    A null text has no words.
+    """
+    hashes, counts = [], []
+    held: list[bytes] = []
+    owners: list[int] = []
+
+    def flush() -> None:
+        if held:
+            starts, found = _hash_words(b" ".join(held) + b" ")
+            hashes.append(found)
+            firsts = np.cumsum([0] + [len(piece) + 1 for piece in held])
+            for owner, n in zip(owners, np.diff(np.searchsorted(starts, firsts)).tolist()):
+                counts[owner] += n
+            held.clear()
+            owners.clear()
+
+    size = 0
+    for text in texts:
+        counts.append(0)
+        if text:
+            for piece in _pieces(text.encode("utf-8", "surrogatepass").lower()):
+                held.append(piece)
+                owners.append(len(counts) - 1)
+                size += len(piece)
+                if size >= _PIECE_BYTES:
+                    flush()
+                    size = 0
+    flush()
+    return np.concatenate(hashes) if hashes else np.zeros(0, np.uint64), np.cumsum([0, *counts])
+
+
+def window_hashes(words: np.ndarray, bounds: np.ndarray, size: int) -> list[np.ndarray]:
+    """For each text the hashes of its windows of ``size`` consecutive words, in order.
 
     A text with fewer words has one window, the whole sequence; one without
     words has none.
     """
-    if not words:
-        return np.zeros(0, np.uint64)
-    size = min(size, len(words))
-    parts = [_hash_block(words[at:at + _BLOCK_WORDS + size - 1], size)
-             for at in range(0, len(words) - size + 1, _BLOCK_WORDS)]
-    return parts[0] if len(parts) == 1 else np.concatenate(parts)
+    factor = np.uint64(_BASE)
+    joined = words[:max(len(words) - size + 1, 0)].copy()
+    for at in range(1, size):
+        joined = joined * factor + words[at:len(words) - size + 1 + at]
+    joined = mix(joined)
+    found = []
+    for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        if end - start >= size or end == start:
+            found.append(joined[start:max(end - size + 1, start)])
+        else:
+            whole = np.uint64(0)
+            with np.errstate(over="ignore"):
+                for word in words[start:end]:
+                    whole = whole * factor + word
+            found.append(mix(np.array([whole])))
+    return found
