@@ -29,21 +29,29 @@ from restock.session import stage
 from restock.sources.tables import read_table
 
 TERMS = 1 << 16
+COMMON_SHARE = 1 / 8       # words in more documents than that weigh nothing
 RANK = 256                 # dimensions of the latent space, at most
 SAMPLE_DOCS = 1_000        # documents, about, whose passages help to fit the space
 FIT_WORDS = 64             # words in one of those passages
-BENCHMARK_WEIGHT = 10.0    # of a benchmark passage against a corpus passage in the fit
-LEAST_COSINE = 0.35
+BENCHMARK_WEIGHT = 50.0    # of a benchmark passage against a corpus passage in the fit
+LEAST_COSINE = 0.55
 LEAST_COMMON = 0.6         # share of an item's words, in order
 ANSWER_WORDS = 5
 LEAST_ANSWER = 0.6
 _POWER_STEPS = 2
+_SMOOTHING = 64            # documents added to the count, so that few documents make no word common
+_BLOCK_WINDOWS = 512
+
+
+def _hashes(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes without regard to the case of any letter."""
+    return word_hashes(text.lower() for text in texts)
 
 
 def _document_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     counts, docs = np.zeros(TERMS, np.int64), 0
     for batch in batches:
-        words, bounds = word_hashes(batch["text"])
+        words, bounds = _hashes(batch["text"])
         owner = np.repeat(np.arange(len(batch), dtype=np.uint64), np.diff(bounds))
         held = distinct((owner << np.uint64(16)) | (words % np.uint64(TERMS)))
         counts += np.bincount((held % np.uint64(TERMS)).astype(np.int64), minlength=TERMS)
@@ -53,12 +61,13 @@ def _document_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def term_weights(docs: DataFrame) -> tuple[np.ndarray, int]:
-    """The inverse document frequency of each hashed term, and the number of documents."""
+    """The inverse document frequency of each hashed term, 0 for very common ones, and the number of documents."""
     rows = docs.select("text").mapInPandas(_document_counts, "term int, n long").groupBy("term").agg(F.sum("n")).collect()
     counts = np.zeros(TERMS + 1)
     for term, n in rows:
         counts[term] = n
-    return np.log((counts[-1] + 1) / (counts[:-1] + 1)) + 0.01, int(counts[-1])
+    share = (counts[:-1] + 1) / (counts[-1] + _SMOOTHING)
+    return np.where(share > COMMON_SHARE, 0, -np.log(share)), int(counts[-1])
 
 
 class Vocabulary:
@@ -134,6 +143,19 @@ def common_words(item: list[int], passage: list[int]) -> int:
     return len(item) - row.bit_count()
 
 
+def _window_sums(table: np.ndarray, known: np.ndarray, weights: np.ndarray, places: np.ndarray, start: np.ndarray,
+                 end: np.ndarray) -> np.ndarray:
+    """For each window the weighted sum of its words' rows of ``table``; ``known`` lists where those words are."""
+    first, last = np.searchsorted(known, start), np.searchsorted(known, end)
+    counts = last - first
+    offsets = np.cumsum(counts) - counts
+    own = known[np.repeat(first - offsets, counts) + np.arange(counts.sum())]
+    total = np.zeros((len(own) + 1, table.shape[1]), np.float32)
+    np.multiply(table[places[own]], weights[own].astype(np.float32)[:, None], out=total[1:])
+    np.cumsum(total, axis=0, out=total)
+    return total[offsets + counts] - total[offsets]
+
+
 class LeakFinder:
     """The benchmark's items in the latent space, ready to be looked for in batches of texts."""
 
@@ -147,39 +169,55 @@ class LeakFinder:
             known, first = np.unique(item, return_index=True)
             self.answers.append(set(known[np.lexsort((first, -weights[first]))][:ANSWER_WORDS].tolist()))
         lengths = np.diff(bounds)
+        vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
         power = 2 ** np.ceil(np.log2(np.maximum(lengths, 8))).astype(int)
         size = np.where(lengths <= power * 3 // 4, power * 3 // 4, power)      # at most half as long again as the item
-        self.by_size = {int(s): (members := np.flatnonzero((size == s) & (lengths > 0)), vectors[members])
-                        for s in np.unique(size)}
+        self.by_size = {}
+        for s in np.unique(size[lengths > 0]):
+            members = np.flatnonzero((size == s) & (lengths > 0))
+            # Few items: words are scored against each item once, instead of projecting every window.
+            few = len(members) < space.shape[1]
+            self.by_size[int(s)] = (members, space @ vectors[members].T if few else space,
+                                    None if few else vectors[members].T)
 
     def leaks(self, texts: pd.Series) -> list[tuple[int, int, float, float]]:
         """(text, item, cosine, share of the item's words in order) of every confirmed window."""
-        words, bounds = word_hashes(texts)
+        words, bounds = _hashes(texts)
         weights, places = self.vocabulary.weigh(words), self.vocabulary.places(words)
         energy = np.concatenate([[0], np.cumsum(weights**2)])
         inside = np.concatenate([[0], np.cumsum(np.where(places >= 0, weights**2, 0))])
+        known = np.flatnonzero((places >= 0) & (weights > 0))
         found = []
-        for size, (members, vectors) in self.by_size.items():
+        for size, (members, table, vectors) in self.by_size.items():
             owner, start, end = windows(bounds, size)
             norm = energy[end] - energy[start]
-            for at in np.flatnonzero(inside[end] - inside[start] >= LEAST_COSINE**2 * norm):
-                own = np.arange(start[at], end[at])[places[start[at]:end[at]] >= 0]
-                cosines = vectors @ (weights[own].astype(np.float32) @ self.space[places[own]]) / np.sqrt(norm[at])
-                for near in np.flatnonzero(cosines >= LEAST_COSINE):
-                    item = members[near]
-                    low, high = bounds[owner[at]], bounds[owner[at] + 1]
-                    passage = words[max(start[at] - size // 4, low):min(end[at] + size // 4, high)].tolist()
-                    share = common_words(self.items[item].tolist(), passage) / len(self.items[item])
-                    answer = len(self.answers[item] & set(passage)) / len(self.answers[item])
-                    if share >= LEAST_COMMON and answer >= LEAST_ANSWER:
-                        found.append((int(owner[at]), int(item), float(cosines[near]), share))
+            rich = np.flatnonzero((norm > 0) & (inside[end] - inside[start] >= LEAST_COSINE**2 * norm))
+            for block in np.array_split(rich, len(rich) // _BLOCK_WINDOWS + 1):
+                if len(block):
+                    sums = _window_sums(table, known, weights, places, start[block], end[block])
+                    cosines = (sums if vectors is None else sums @ vectors) / np.sqrt(norm[block])[:, None]
+                    for near, member in zip(*np.nonzero(cosines >= LEAST_COSINE)):
+                        at, item = block[near], members[member]
+                        low, high = bounds[owner[at]], bounds[owner[at] + 1]
+                        passage = words[max(start[at] - size // 4, low):min(end[at] + size // 4, high)].tolist()
+                        share = self._confirm(item, passage)
+                        if share:
+                            found.append((int(owner[at]), int(item), float(cosines[near, member]), share))
         return found
 
+    def _confirm(self, item: int, passage: list[int]) -> float:
+        """The share of the item's words that the passage holds in order; 0 if item or answer is not there."""
+        answer = len(self.answers[item].intersection(passage)) / len(self.answers[item])
+        if answer < LEAST_ANSWER:
+            return 0.0
+        share = common_words(self.items[item].tolist(), passage) / len(self.items[item])
+        return share if share >= LEAST_COMMON else 0.0
+
 
 def _sample_passages(vocabulary: Vocabulary):
     def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            words, bounds = word_hashes(batch["text"])
+            words, bounds = _hashes(batch["text"])
             rows = []
             for at in range(0, len(words), FIT_WORDS):
                 rows.append(_sparse_row(vocabulary, words[at:at + FIT_WORDS], 1.0))
@@ -206,7 +244,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("text <> ''")
     items = benchmark.select("item_id", F.col("text").cast("string").alias("text")).where("text <> ''") \
         .distinct().orderBy("item_id", "text").toPandas()
-    words, bounds = word_hashes(items["text"])
+    words, bounds = _hashes(items["text"])
     out = texts.select("doc_id").schema.simpleString()[len("struct<"):-1].replace("doc_id:", "doc_id ")
     kind = benchmark.schema["item_id"].dataType.simpleString()
     schema = f"{out}, item_id {kind}, cosine double, common double"
