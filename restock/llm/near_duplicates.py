@@ -192,7 +192,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     close = bands.join(shared.select("band", "b"), "band").select(F.col("node").alias("a"), "b")
     near = stage(connected_components(close), "neighbourhoods")
 
-    sets = stage(texts.join(near.select(F.col("node").alias("doc_id"), F.col("component").alias("near")), "doc_id")
+    # The same merge join at every size, so that costs grow in step with the input.
+    members = near.select(F.col("node").alias("doc_id"), F.col("component").alias("near")).hint("merge")
+    sets = stage(texts.join(members, "doc_id")
                  .select(F.col("doc_id").alias("node"), "near", "text")
                  .mapInPandas(_sets, "node long, near long, hashes binary"), "shingle-sets")
     blocks = near.groupBy(F.col("component").alias("near")).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
@@ -221,5 +223,5 @@ def near_duplicate_groups_at(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stand for their group of near copies, columns unchanged."""
-    dropped = near_duplicate_groups(docs).where("not kept").select("doc_id")
+    dropped = near_duplicate_groups(docs).where("not kept").select("doc_id").hint("merge")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
