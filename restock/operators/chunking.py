@@ -47,12 +47,11 @@ def chunk_fixed_count(order_lines: DataFrame, num_files: int, base: str, size: i
     if n == 0:
         raise ValueError("cannot fill files from an empty input")
     spark = order_lines.sparkSession
-    # One row per output slot: bounded by num_files × size, so it is broadcast.
     slots = spark.range(num_files * size).select(
         F.format_string(f"{base}_part%d.csv", (F.floor(F.col("id") / size) + 1).cast("long")).alias("file_name"),
         (F.col("id") % size).cast("int").alias("j"),
         (F.col("id") % n).alias("ordinal"))
-    return positioned(order_lines).join(F.broadcast(slots), "ordinal").drop("ordinal")
+    return positioned(order_lines).join(slots, "ordinal").drop("ordinal")
 
 
 def chunk_csv_lines(chunks: DataFrame, columns: list[str], n_rows: int, size: int = CHUNK_ROWS) -> DataFrame:

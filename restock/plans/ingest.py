@@ -15,9 +15,10 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from restock.functions.times import naive_time
 from restock.operators import quality as Q
 from restock.operators.export import routed_csv_lines
 from restock.operators.ordinal import global_positions
@@ -53,23 +54,15 @@ def pending_files(drop_files: DataFrame, consumed: DataFrame | None, run_part: s
     return drop_files.join(earlier, "file_name", "left_anti")
 
 
-# Up to this many files per run, stats ids come from one window over the run's
-# stats rows (a checked, bounded size); beyond it, from the distributed numbering.
-SMALL_RUN_FILES = 100_000
-
-
 def ingestion_stats_rows(stats: DataFrame, run_id: str, now: datetime, id_base: int) -> DataFrame:
     """Ingestion log rows with ids after ``id_base`` in file-name order."""
-    if stats.count() <= SMALL_RUN_FILES:
-        ranked = stats.withColumn("_pos", F.row_number().over(Window.orderBy("file_name")) - 1)
-    else:
-        ranked = global_positions(stats, ["file_name"], "_pos")
+    ranked = global_positions(stats, ["file_name"], "_pos")
     return ranked.select(
         (F.col("_pos") + F.lit(id_base + 1)).cast("long").alias("id"),
         F.lit(run_id).alias("run_id"),
         "file_name", "rows_total", "rows_valid", "rows_invalid",
         F.struct(F.col("criticality"), F.col("missing_column")).alias("error_summary"),
-        F.lit(now).cast("timestamp_ntz").alias("ingested_at"),
+        naive_time(now).alias("ingested_at"),
     )
 
 
@@ -116,7 +109,7 @@ def ingest_drops(spark: SparkSession, drop_files: DataFrame, drop_lines: DataFra
             F.lit(run_id).alias("run_id"), run)
         sinks.overwrite_partitions(routed, f"{out_dir}/routed_rows", ["zone", "run"])
         sinks.overwrite_partitions(
-            stats.select("file_name", "route", F.lit(now).cast("timestamp_ntz").alias("consumed_at"),
+            stats.select("file_name", "route", naive_time(now).alias("consumed_at"),
                          F.lit(run_id).alias("run_id"), run),
             f"{out_dir}/consumed", ["run"])
     finally:

@@ -33,7 +33,7 @@ lines AS (
 nonblank AS (
   SELECT file_name, line_no,
          row_number() OVER (PARTITION BY file_name ORDER BY line_no) - 1 AS pos,
-         regexp_extract_all(text, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS raw
+         regexp_extract_all(',' || text, ',("(?:[^"]|"")*"|[^,]*)', 1) AS raw
   FROM lines WHERE trim(text, ' ') <> ''
 ),
 heads AS (

@@ -8,12 +8,14 @@ name and its files are picked up again next time.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from restock.functions.times import naive_time
 from restock.operators import quality as Q
 from restock.operators import scoring as S
 from restock.plans import train as PT
@@ -54,11 +56,17 @@ def score_new_files(spark: SparkSession, good_rows: DataFrame, ledger: DataFrame
 
     Writes ``prediction_log``, ``quarantine``, ``run_summary`` and finally
     ``ledger`` under ``out_dir``, all in this run's partition.  Returns the
-    scored rows.
+    scored rows.  Files that another run under ``out_dir`` has entered in its
+    ledger or log are not scored again, also if that run ended between the two.
     """
     run_id = run_id_of(now)
     part = run_partition(run_id)
     names = S.ledger_names(ledger)
+    for table in ("ledger", "prediction_log"):
+        done = sinks.read_if_exists(spark, f"{out_dir}/{table}", "file_name string, run string")
+        if done is not None:
+            done = done.filter(F.col("run") != part).select("file_name").distinct()
+            names = done if names is None else names.union(done).distinct()
     pending = S.unscored_files(good_rows.select("file_name"), names).persist(StorageLevel.MEMORY_AND_DISK)
     result_cols = ["file_name", "row_idx", "user_id", "prediction_result", "probability", "source"]
     try:
@@ -74,10 +82,11 @@ def score_new_files(spark: SparkSession, good_rows: DataFrame, ledger: DataFrame
         earlier = earlier.filter(F.col("run") != part) if earlier is not None else None
         base = max_log_id(existing_log, earlier)
         scored = score_built(tm, built)
-        log = S.log_rows(scored, ["file_name", "row_idx"], base, tm.meta["version"], F.lit(now))
-        sinks.overwrite_partitions(log.withColumn("run", F.lit(part)), f"{out_dir}/prediction_log", ["run"])
+        log = S.log_rows(scored, ["file_name", "row_idx"], base, tm.meta["version"], naive_time(now)) \
+            .withColumn("run", F.lit(part))
+        sinks.overwrite_partitions(log, f"{out_dir}/prediction_log", ["run"])
         built.unpersist()
-        logged = spark.read.parquet(f"{out_dir}/prediction_log").filter(F.col("run") == part)
+        logged = sinks.read_written(log, f"{out_dir}/prediction_log").filter(F.col("run") == part)
         sinks.overwrite_partitions(S.run_summary(logged).withColumn("run", F.lit(part)),
                                    f"{out_dir}/run_summary", ["run"])
         # The ledger follows the committed log write.
@@ -104,9 +113,10 @@ def predict_batch(spark: SparkSession, requests: DataFrame, tm: PT.TrainedModel,
         items = items.join(earlier.select("request_id").distinct(), "request_id", "left_anti")
     base = max_log_id(existing_log, earlier)
     scored = PT.score_rows(tm, S.model_input(items))
-    log = S.log_rows(scored, ["request_id", "item_idx"], base, tm.meta["version"], F.col("received_at"))
-    sinks.overwrite_partitions(log.withColumn("run", F.lit(part)), f"{out_dir}/prediction_log", ["run"])
-    logged = spark.read.parquet(f"{out_dir}/prediction_log").filter(F.col("run") == part)
+    log = S.log_rows(scored, ["request_id", "item_idx"], base, tm.meta["version"], F.col("received_at")) \
+        .withColumn("run", F.lit(part))
+    sinks.overwrite_partitions(log, f"{out_dir}/prediction_log", ["run"])
+    logged = sinks.read_written(log, f"{out_dir}/prediction_log").filter(F.col("run") == part)
     summary = logged.groupBy("request_id").agg(F.count(F.lit(1)).alias("count"),
                                                F.first("model_version").alias("model_version"))
     sinks.overwrite_partitions(summary.withColumn("run", F.lit(part)), f"{out_dir}/batch_summary", ["run"])
@@ -133,9 +143,10 @@ def score_upload(spark: SparkSession, drop_lines: DataFrame, file_name: str, tm:
         raise ValueError(f"row {bad['row_idx']} cannot be scored: {bad['reason']}")
     scored = score_built(tm, built).persist(StorageLevel.MEMORY_AND_DISK)
     built.unpersist()
-    part = run_partition(run_id_of(now))
-    base = max_log_id(existing_log)
-    log = S.log_rows(scored, ["file_name", "row_idx"], base, tm.meta["version"], F.lit(now))
+    part = f"{run_partition(run_id_of(now))}-{hashlib.sha1(file_name.encode()).hexdigest()[:12]}"   # of this upload
+    earlier = sinks.read_if_exists(spark, f"{out_dir}/prediction_log", "id long, run string")
+    base = max_log_id(existing_log, earlier.filter(F.col("run") != part) if earlier is not None else None)
+    log = S.log_rows(scored, ["file_name", "row_idx"], base, tm.meta["version"], naive_time(now))
     sinks.overwrite_partitions(log.withColumn("run", F.lit(part)), f"{out_dir}/prediction_log", ["run"])
     result = S.attach_predictions(scored)
     sinks.overwrite_partitions(result.withColumn("run", F.lit(part)), f"{out_dir}/result", ["run"])
@@ -222,7 +233,7 @@ def prediction_log_append_at(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_folder(spark, "predict_batch", data_dir)
     predict_batch(spark, read_table(spark, data_dir, "scoring_requests"), PT.core_model_at(spark, data_dir),
                   existing, out, "requests")
-    new = spark.read.parquet(f"{out}/prediction_log").select(*S.LOG_COLUMNS)
+    new = spark.read.schema(existing.select(*S.LOG_COLUMNS).schema).parquet(f"{out}/prediction_log")
     return existing.select(*S.LOG_COLUMNS).unionByName(new)
 
 

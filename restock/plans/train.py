@@ -53,12 +53,13 @@ def save_model(model: PipelineModel, path: str, meta: dict) -> None:
 def load_model(spark: SparkSession, path: str) -> TrainedModel:
     """Load a stored model; a path without one is an error."""
     try:
-        meta = json.loads(spark.read.text(f"{path}/metadata").first()[0])
-        model = PipelineModel.load(f"{path}/pipeline")
-    except (AnalysisException, TypeError, Exception) as exc:
-        if isinstance(exc, ModelNotFoundError):
+        stored = spark.read.text(f"{path}/metadata")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
             raise
         raise ModelNotFoundError(f"no stored model at {path}") from exc
+    meta = json.loads(stored.first()[0])
+    model = PipelineModel.load(f"{path}/pipeline")
     return TrainedModel(get_profile(meta["profile"]), model, meta, path)
 
 

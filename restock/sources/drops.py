@@ -26,8 +26,9 @@ from restock.session import stage
 
 BLOCK_LINES = 1 << 16
 
-# One cell: a double-quoted run ("" is an escaped quote) or any text up to the next comma.
-CELL_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One cell after its comma: a double-quoted run ("" is an escaped quote) or any text up to the next comma.
+# The possessive repeats keep long quoted cells from using up the matcher's stack.
+CELL_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 
 @dataclass
@@ -42,7 +43,8 @@ def csv_files(drop_files: DataFrame) -> DataFrame:
 
 
 def split_cells(line: Column) -> Column:
-    return F.regexp_extract_all(line, F.lit(CELL_PATTERN), 1)
+    """The cells of a line; a comma put before it gives the first cell one like all others."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CELL_PATTERN), 1)
 
 
 def _unquote_expr(cell: Column) -> Column:

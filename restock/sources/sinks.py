@@ -18,6 +18,11 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], fm
         .partitionBy(*partition_cols).format(fmt).save(path)
 
 
+def read_written(written: DataFrame, path: str) -> DataFrame:
+    """The table at ``path`` that ``written`` was just saved to, also when no row was."""
+    return written.sparkSession.read.schema(written.schema).parquet(path)
+
+
 def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """Read a Parquet table, or return None when nothing was written there yet."""
     try:
