@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from restock.llm.words import distinct, word_hashes
+from restock.llm.words import distinct, text_slices, word_hashes
 from restock.session import stage
 from restock.sources.tables import read_table
 
@@ -50,7 +50,7 @@ def _hashes(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
 
 def _document_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     counts, docs = np.zeros(TERMS, np.int64), 0
-    for batch in batches:
+    for batch in text_slices(batches):
         words, bounds = _hashes(batch["text"])
         owner = np.repeat(np.arange(len(batch), dtype=np.uint64), np.diff(bounds))
         held = distinct((owner << np.uint64(16)) | (words % np.uint64(TERMS)))
@@ -216,7 +216,7 @@ class LeakFinder:
 
 def _sample_passages(vocabulary: Vocabulary):
     def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in text_slices(batches):
             words, bounds = _hashes(batch["text"])
             rows = []
             for at in range(0, len(words), FIT_WORDS):
@@ -261,7 +261,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     finder = spark.sparkContext.broadcast(LeakFinder(items["item_id"].tolist(), words, bounds, vocabulary, space))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in text_slices(batches):
             found = finder.value.leaks(batch["text"])
             yield pd.DataFrame([(batch["doc_id"].iloc[text], finder.value.ids[item], cosine, common)
                                 for text, item, cosine, common in found],

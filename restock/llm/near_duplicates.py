@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restock.llm.groups import connected_components, sorted_groups
-from restock.llm.words import distinct, mix, window_hashes, word_hashes
+from restock.llm.words import distinct, mix, text_slices, window_hashes, word_hashes
 from restock.session import stage
 from restock.sources.tables import read_table
 
@@ -145,7 +145,7 @@ def confirmed_links(nodes: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int
 
 
 def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in text_slices(batches):
         rows = []
         for doc, hashes in zip(batch["doc_id"], shingle_sets(batch["text"])):
             sums = (int(hashes.sum(dtype=np.uint64)), int(mix(hashes + np.uint64(1)).sum(dtype=np.uint64)))
@@ -155,7 +155,7 @@ def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in text_slices(batches):
         yield pd.DataFrame({"node": batch["node"], "near": batch["near"],
                             "hashes": [shingles.tobytes() for shingles in shingle_sets(batch["text"])]})
 

@@ -10,7 +10,9 @@ import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 
+_SLICE_CHARS = 1 << 21          # worked on at a time; arrays over words take many times the room of the text
 _PIECE_BYTES = 1 << 20          # bytes hashed at a time, so huge texts need bounded scratch memory
 _BASE = 0x9E3779B97F4A7C15      # odd, so it has an inverse modulo 2**64
 _SPACE = re.compile(rb"[\x20\x09-\x0d]")
@@ -66,6 +68,14 @@ def _pieces(data: bytes) -> Iterator[bytes]:
     yield data[at:]
 
 
+def text_slices(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The batches cut into runs of rows whose ``text`` has about ``_SLICE_CHARS`` characters in all."""
+    for batch in batches:
+        run = np.cumsum([len(text or "") for text in batch["text"]]) // _SLICE_CHARS
+        cuts = [0, *(np.flatnonzero(run[1:] != run[:-1]) + 1).tolist(), len(batch)]
+        yield from (batch.iloc[start:end] for start, end in zip(cuts, cuts[1:]) if end > start)
+
+
 def word_hashes(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the words of all texts, and bounds: text i has words bounds[i] to bounds[i + 1].
 
