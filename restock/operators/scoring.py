@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from restock.functions import cells as C
-from restock.operators.ordinal import global_positions, rank_within
-from restock.profiles import CORE
+from restock.operators.ordinal import global_positions
+from restock.profiles import CORE, EXTENDED
 
 MAX_SOURCE_CHARS = 20
 DEFAULT_SOURCE = "webapp"
@@ -34,13 +34,16 @@ def ledger_names(ledger_lines: DataFrame | None) -> DataFrame | None:
 
 
 def good_zone_rows(routed: DataFrame) -> DataFrame:
-    """Rows of the good zone, renumbered as they sit in their output file."""
+    """Rows of the good zone under the file and position they came from, with the name of their output file."""
     good = routed.filter(F.col("zone") == "good")
     if "cells" not in good.columns:
         good = good.withColumn("cells", F.map_from_arrays("header", "vals"))
-    ranked = rank_within(good.select("output_name", "row_idx", "header", "cells"), ["output_name"], "row_idx",
-                         "_pos")
-    return ranked.select(F.col("output_name").alias("file_name"), F.col("_pos").alias("row_idx"), "header", "cells")
+    return good.select("file_name", "row_idx", "output_name", "header", "cells")
+
+
+def by_output_file(good: DataFrame) -> DataFrame:
+    """Good-zone rows under the name of their output file, which is what the ledger holds."""
+    return good.withColumn("file_name", F.col("output_name")).drop("output_name")
 
 
 def unscored_files(good_names: DataFrame, ledger: DataFrame | None) -> DataFrame:
@@ -219,6 +222,27 @@ def validate_requests(requests: DataFrame) -> DataFrame:
                       .alias("accepted"), "items", "bad_items")
 
 
+def extended_item_is_valid(features: Column) -> Column:
+    """Six features in their ranges: whole numbers, but for the gap in days, which may have a fraction."""
+    ok = F.coalesce(_kind(features).startswith("OBJECT"), F.lit(False))
+    for name, low, high in EXTENDED.domains:
+        v = _get(features, f"$.{name}")
+        fits = is_json_number(v) & json_number_value(v).between(low, high) if name == "days_since_prior_order" \
+            else _int_in(v, int(low), int(high))
+        ok = ok & F.coalesce(fits, F.lit(False))
+    return ok
+
+
+def validate_extended_requests(requests: DataFrame) -> DataFrame:
+    """``validate_requests`` for bodies ``{"features": [...]}`` whose items are the six extended features."""
+    items = F.try_variant_get(F.try_parse_json(F.col("body")), "$.features", "array<variant>")
+    valid = F.transform(items, extended_item_is_valid)
+    out = requests.select("request_id", F.when(items.isNotNull(), F.size(items)).alias("items"),
+                          F.when(items.isNotNull(), F.size(F.filter(valid, lambda ok: ~ok))).alias("bad_items"))
+    return out.select("request_id", F.coalesce((F.col("items") > 0) & (F.col("bad_items") == 0), F.lit(False))
+                      .alias("accepted"), "items", "bad_items")
+
+
 def accepted_items(requests: DataFrame) -> DataFrame:
     """Items of accepted batches whose sources all fit the log (at most 20 characters)."""
     p = parsed_bodies(requests)
@@ -245,14 +269,14 @@ def accepted_items(requests: DataFrame) -> DataFrame:
 
 
 def log_rows(scored: DataFrame, order_cols: list[str], id_base: int, model_version: str,
-             created_at: Column) -> DataFrame:
+             created_at: Column, features_type: str = FEATURES_TYPE) -> DataFrame:
     """Scored rows as prediction-log rows, with ids after ``id_base`` in ``order_cols`` order."""
     positive, prob = decide(F.col("p1"))
     ranked = global_positions(scored, order_cols, "_pos")
     return ranked.select(
         (F.col("_pos") + F.lit(id_base + 1)).cast("long").alias("id"),
         F.col("user_id").cast("long").alias("user_id"),
-        F.col("features").cast(FEATURES_TYPE).alias("input_features"),
+        F.col("features").cast(features_type).alias("input_features"),
         positive.cast("int").alias("prediction_result"),
         prob.alias("probability"),
         "source",

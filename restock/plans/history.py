@@ -43,15 +43,25 @@ def daily_reorder_rate_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.daily_reorder_rate(H.latest_predictions(_log(spark, data_dir)))
 
 
-def history_dashboard_at(spark: SparkSession, data_dir: str, now: datetime = PAGE_NOW) -> DataFrame:
+def predictions_by_date_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.predictions_by_date(_log(spark, data_dir), FILTER_START.date(), FILTER_END.date(), source="webapp")
+
+
+def history_dashboard_at(spark: SparkSession, data_dir: str, now: datetime = PAGE_NOW, user_id: int | None = None,
+                         source: str = "all") -> DataFrame:
     """The page as of ``now``; also writes the page rows as a headed CSV download."""
     log = _log(spark, data_dir)
     start, end = H.page_window(now)
-    page = H.latest_predictions(H.filter_predictions(log, None, start, end, "all"))
-    out = job_folder(spark, "history", data_dir, now.isoformat())
+    page = H.latest_predictions(H.filter_predictions(log, user_id, start, end, source))
+    out = job_folder(spark, "history", data_dir, now.isoformat(), str(user_id), source)
     sinks.write_text_files(H.history_csv_lines(page).withColumn("file", F.lit("page")),
                            f"{out}/page_csv", ["file"], ["line_no"])
-    return H.history_dashboard(log, now)
+    return H.history_dashboard(log, now, user_id, source)
+
+
+def history_dashboard_source_filter_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page of the scheduled predictions for no known user."""
+    return history_dashboard_at(spark, data_dir, PAGE_NOW, FILTER_USER, FILTER_SOURCE)
 
 
 def history_export_csv_at(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -173,17 +173,17 @@ def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unscored_files_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    good = good_rows_at(spark, data_dir)
+    good = S.by_output_file(good_rows_at(spark, data_dir))
     return S.unscored_files(good.select("file_name"), S.ledger_names(_ledger(spark, data_dir)))
 
 
 def mark_scored_at(spark: SparkSession, data_dir: str) -> DataFrame:
     names = S.ledger_names(_ledger(spark, data_dir))
-    return S.mark_scored(names, S.unscored_files(good_rows_at(spark, data_dir).select("file_name"), names))
+    return S.mark_scored(names, S.unscored_files(S.by_output_file(good_rows_at(spark, data_dir)), names))
 
 
 def scorable_rows_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    good = good_rows_at(spark, data_dir)
+    good = S.by_output_file(good_rows_at(spark, data_dir))
     pending = S.unscored_files(good.select("file_name"), S.ledger_names(_ledger(spark, data_dir)))
     return S.scorable_rows(good, pending).select("file_name", "row_idx", "cells")
 
@@ -199,7 +199,7 @@ def attach_predictions_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _score_files(spark: SparkSession, data_dir: str, now: datetime) -> tuple[str, DataFrame]:
     out = job_folder(spark, "score_files", data_dir, run_id_of(now))
-    result = score_new_files(spark, good_rows_at(spark, data_dir), _ledger(spark, data_dir),
+    result = score_new_files(spark, S.by_output_file(good_rows_at(spark, data_dir)), _ledger(spark, data_dir),
                              PT.core_model_at(spark, data_dir), read_table(spark, data_dir, "prediction_log"),
                              out, now)
     return out, result
