@@ -40,7 +40,7 @@ ANSWER_WORDS = 5
 LEAST_ANSWER = 0.6
 _POWER_STEPS = 2
 _SMOOTHING = 64            # documents added to the count, so that few documents make no word common
-_BLOCK_WINDOWS = 512
+_BLOCK_WORDS = 1 << 15       # words in the windows compared at a time
 
 
 def _hashes(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
@@ -192,7 +192,7 @@ class LeakFinder:
             owner, start, end = windows(bounds, size)
             norm = energy[end] - energy[start]
             rich = np.flatnonzero((norm > 0) & (inside[end] - inside[start] >= LEAST_COSINE**2 * norm))
-            for block in np.array_split(rich, len(rich) // _BLOCK_WINDOWS + 1):
+            for block in np.array_split(rich, len(rich) * size // _BLOCK_WORDS + 1):
                 if len(block):
                     sums = _window_sums(table, known, weights, places, start[block], end[block])
                     cosines = (sums if vectors is None else sums @ vectors) / np.sqrt(norm[block])[:, None]
