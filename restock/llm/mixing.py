@@ -90,7 +90,9 @@ def mix_sources(docs: DataFrame, budget_share: float = BUDGET_SHARE, max_epochs:
         return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    tokens = F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    # Each word and the space after it become one character: no list of a long text's words is built.
+    trimmed = F.btrim(text, F.lit(" \t\n\v\f\r"))
+    tokens = F.char_length(F.regexp_replace(trimmed, r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*", "w")).cast("long")
     keys = [source_domain(name("source")).alias("domain"), name("lang").alias("language"), name("source").alias("origin")]
     sizes = stage(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), *keys, tokens.alias("tokens")), "mix-sizes")
     sources = sizes.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens")) \
