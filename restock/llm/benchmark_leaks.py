@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from restock.llm.words import distinct, text_slices, word_hashes
+from restock.llm.words import distinct, keep_batches_small, text_slices, word_hashes
 from restock.session import stage
 from restock.sources.tables import read_table
 
@@ -240,6 +240,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     without a leak have no row.  Null and empty texts hold nothing and are not
     looked for.  Rows that share a doc_id count as one document.
     """
+    keep_batches_small(docs.sparkSession)
     spark = docs.sparkSession
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("text <> ''")
     items = benchmark.select("item_id", F.col("text").cast("string").alias("text")).where("text <> ''") \

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from restock.llm.words import keep_batches_small
 from restock.sources.tables import read_table
 
 SAMPLE_CHARS = 20_000      # about as much text is learned for each language
@@ -181,6 +182,7 @@ def identify_language(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
     that is null or has no letter, and any text if nothing was learned, gets
     ``und`` and 0.  Columns of those names in ``docs`` are replaced.
     """
+    keep_batches_small(docs.sparkSession)
     learned = tuple(sorted(samples.items()))
 
     @F.pandas_udf("lang_pred string, score double")

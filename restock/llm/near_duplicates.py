@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restock.llm.groups import connected_components, sorted_groups
-from restock.llm.words import distinct, mix, text_slices, window_hashes, word_hashes
+from restock.llm.words import distinct, keep_batches_small, mix, text_slices, window_hashes, word_hashes
 from restock.session import stage
 from restock.sources.tables import read_table
 
@@ -177,6 +177,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     document; a row without doc_id gets a null component and is kept.  Other
     columns of ``docs`` are ignored.
     """
+    keep_batches_small(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = stage(texts.where("doc_id is not null").mapInPandas(
         _sketches, "doc_id long, n_shingles long, sum_a long, sum_b long, registers binary"), "sketches")

@@ -22,6 +22,7 @@ from pyspark.sql.types import StringType
 
 from restock.llm.groups import sorted_groups
 from restock.llm.perfect_hash import PerfectHash, pack, unpack
+from restock.llm.words import keep_batches_small
 from restock.session import stage
 from restock.sources.tables import read_table
 
@@ -95,6 +96,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     line; a row without doc_id is neither compared nor changed.  Repeated rows
     are treated alike.
     """
+    keep_batches_small(docs.sparkSession)
     own = [c for c in docs.columns if c != "text"]
     rows = docs.withColumn("row_hash_", F.xxhash64("text"))
     lines = _line_hashes(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",

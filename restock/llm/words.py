@@ -11,7 +11,9 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import SparkSession
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 _SLICE_CHARS = 1 << 21          # worked on at a time; arrays over words take many times the room of the text
 _PIECE_BYTES = 1 << 20          # bytes hashed at a time, so huge texts need bounded scratch memory
 _BASE = 0x9E3779B97F4A7C15      # odd, so it has an inverse modulo 2**64
@@ -68,6 +70,15 @@ def _pieces(data: bytes) -> Iterator[bytes]:
     yield data[at:]
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Pass texts to Python a few megabytes at a time, so long ones need no more memory.
+
+    The setting stays with the session; one that the session already has is kept.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def text_slices(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The batches cut into runs of rows whose ``text`` has about ``_SLICE_CHARS`` characters in all."""
     for batch in batches:
