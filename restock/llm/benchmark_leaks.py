@@ -1,16 +1,16 @@
-"""Benchmark passages in documents, found by latent semantic retrieval and checked word by word.
+"""Benchmark passages in documents, found by the words of their answers and checked word by word.
 
 1. Document frequencies of all words (hashed to ``TERMS``) weigh the terms.
 2. A distributed randomised SVD of TF-IDF passages, the benchmark's and a
    bounded sample of the corpus, gives the latent space of the benchmark's
    vocabulary.
 3. Every document is read in overlapping windows about as long as the
-   benchmark items.  A window whose cosine with an item is high enough is a
-   candidate.  A window can reach that only if enough of its weight lies on
-   benchmark words, so most windows need no projection.
-4. A candidate counts if a longest common subsequence covers most of the item
-   and most of the item's answer, its most telling words, is there.  That finds
-   reworded passages as well as exact ones.
+   benchmark items.  An index from words to items gives each window the items
+   whose answer, their most telling words, it mostly holds: these are all that
+   can be confirmed, however many items there are.
+4. A candidate counts if a longest common subsequence covers most of the item.
+   That finds reworded passages as well as exact ones.  The cosine in the
+   latent space tells how close in content the two are.
 
 The benchmark is held in memory; documents are not.
 """
@@ -34,13 +34,11 @@ RANK = 256                 # dimensions of the latent space, at most
 SAMPLE_DOCS = 1_000        # documents, about, whose passages help to fit the space
 FIT_WORDS = 64             # words in one of those passages
 BENCHMARK_WEIGHT = 50.0    # of a benchmark passage against a corpus passage in the fit
-LEAST_COSINE = 0.55
 LEAST_COMMON = 0.6         # share of an item's words, in order
 ANSWER_WORDS = 5
 LEAST_ANSWER = 0.6
 _POWER_STEPS = 2
 _SMOOTHING = 64            # documents added to the count, so that few documents make no word common
-_BLOCK_WORDS = 1 << 15       # words in the windows compared at a time
 
 
 def _hashes(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
@@ -121,15 +119,6 @@ def latent_space(passages: DataFrame, benchmark: list[tuple], size: int) -> np.n
     return np.ascontiguousarray((basis @ turn)[:, ::-1], np.float32)
 
 
-def windows(bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Owner, first and last word (exclusive) of windows a quarter of ``size`` apart over every text with words."""
-    lengths, step = np.diff(bounds), max(size // 4, 1)
-    each = np.where(lengths > 0, 1 + np.maximum(-(-(lengths - size) // step), 0), 0)
-    owner = np.repeat(np.arange(len(lengths)), each)
-    start = bounds[owner] + (np.arange(len(owner)) - np.repeat(np.cumsum(each) - each, each)) * step
-    return owner, start, np.minimum(start + size, bounds[owner + 1])
-
-
 def common_words(item: list[int], passage: list[int]) -> int:
     """The length of the longest common subsequence, by bits of one long number."""
     places: dict[int, int] = {}
@@ -143,72 +132,76 @@ def common_words(item: list[int], passage: list[int]) -> int:
     return len(item) - row.bit_count()
 
 
-def _window_sums(table: np.ndarray, known: np.ndarray, weights: np.ndarray, places: np.ndarray, start: np.ndarray,
-                 end: np.ndarray) -> np.ndarray:
-    """For each window the weighted sum of its words' rows of ``table``; ``known`` lists where those words are."""
-    first, last = np.searchsorted(known, start), np.searchsorted(known, end)
-    counts = last - first
-    offsets = np.cumsum(counts) - counts
-    own = known[np.repeat(first - offsets, counts) + np.arange(counts.sum())]
-    total = np.zeros((len(own) + 1, table.shape[1]), np.float32)
-    np.multiply(table[places[own]], weights[own].astype(np.float32)[:, None], out=total[1:])
-    np.cumsum(total, axis=0, out=total)
-    return total[offsets + counts] - total[offsets]
-
-
 class LeakFinder:
-    """The benchmark's items in the latent space, ready to be looked for in batches of texts."""
+    """The benchmark's items by the words of their answers, ready to be looked for in batches of texts."""
 
     def __init__(self, ids: list, words: np.ndarray, bounds: np.ndarray, vocabulary: Vocabulary, space: np.ndarray):
         self.ids, self.vocabulary, self.space = ids, vocabulary, space
         self.items = [words[a:b] for a, b in zip(bounds, bounds[1:])]
-        vectors, self.answers = np.zeros((len(ids), space.shape[1]), np.float32), []
+        self.vectors, self.answers = np.zeros((len(ids), space.shape[1]), np.float32), []
         for at, item in enumerate(self.items):
+            self.vectors[at] = self._direction(item)
             weights = vocabulary.weigh(item)
-            vectors[at] = (weights @ space[vocabulary.places(item)]) / max(np.linalg.norm(weights), 1e-9)
             known, first = np.unique(item, return_index=True)
             self.answers.append(set(known[np.lexsort((first, -weights[first]))][:ANSWER_WORDS].tolist()))
         lengths = np.diff(bounds)
-        vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
         power = 2 ** np.ceil(np.log2(np.maximum(lengths, 8))).astype(int)
-        size = np.where(lengths <= power * 3 // 4, power * 3 // 4, power)      # at most half as long again as the item
-        self.by_size = {}
-        for s in np.unique(size[lengths > 0]):
-            members = np.flatnonzero((size == s) & (lengths > 0))
-            # Few items: words are scored against each item once, instead of projecting every window.
-            few = len(members) < space.shape[1]
-            self.by_size[int(s)] = (members, space @ vectors[members].T if few else space,
-                                    None if few else vectors[members].T)
+        self.size = np.where(lengths <= power * 3 // 4, power * 3 // 4, power)      # at most half as long again as the item
+        self.needed = np.array([np.ceil(LEAST_ANSWER * len(answer)) for answer in self.answers], np.int64)
+        # The items whose answer has a word: those of word i are asked[firsts[i]:firsts[i + 1]].
+        asked = np.repeat(np.arange(len(ids)), [len(answer) for answer in self.answers])
+        places = vocabulary.places(np.array([word for answer in self.answers for word in answer], np.uint64))
+        self.asked = asked[np.argsort(places, kind="stable")]
+        self.firsts = np.concatenate([[0], np.cumsum(np.bincount(places, minlength=len(vocabulary.words)))])
+
+    def _direction(self, passage: np.ndarray) -> np.ndarray:
+        """The passage's unit vector in the latent space, so that equal passages have cosine 1 at any rank."""
+        places = self.vocabulary.places(passage)
+        vector = self.vocabulary.weigh(passage[places >= 0]) @ self.space[places[places >= 0]]
+        return vector / max(np.linalg.norm(vector), 1e-9)
+
+    def _candidates(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """(item, text, window) of every window that can hold enough of an item's answer."""
+        places = self.vocabulary.places(words)
+        known = np.flatnonzero(places >= 0)
+        counts = self.firsts[places[known] + 1] - self.firsts[places[known]]
+        known, counts = known[counts > 0], counts[counts > 0]
+        at = np.repeat(known, counts)
+        item = self.asked[np.repeat(self.firsts[places[known]] - np.cumsum(counts) + counts, counts) + np.arange(len(at))]
+        order = np.argsort(item, kind="stable")
+        at, item = at[order], item[order]
+        last = np.arange(len(at)) + self.needed[item] - 1
+        whole = np.flatnonzero(last < len(at))
+        whole = whole[item[last[whole]] == item[whole]]
+        first, last, item = at[whole], at[last[whole]], item[whole]
+        text = np.searchsorted(bounds, first, side="right") - 1
+        size, step = self.size[item], self.size[item] // 4
+        near = (last < bounds[text + 1]) & (last - first < size + 2 * step)
+        first, last, item, text, size, step = (x[near] for x in (first, last, item, text, size, step))
+        start = bounds[text]
+        final = np.maximum(-(-(bounds[text + 1] - start - size) // step), 0)
+        low = np.maximum(-(-(last - start - size - step + 1) // step), 0)
+        each = np.maximum(np.minimum((first - start + step) // step, final) - low + 1, 0)
+        window = np.repeat(low - np.cumsum(each) + each, each) + np.arange(each.sum())
+        found = np.stack([np.repeat(item, each), np.repeat(text, each), window], axis=1)
+        return np.unique(found, axis=0) if len(found) else found
 
     def leaks(self, texts: pd.Series) -> list[tuple[int, int, float, float]]:
         """(text, item, cosine, share of the item's words in order) of every confirmed window."""
         words, bounds = _hashes(texts)
-        weights, places = self.vocabulary.weigh(words), self.vocabulary.places(words)
-        energy = np.concatenate([[0], np.cumsum(weights**2)])
-        inside = np.concatenate([[0], np.cumsum(np.where(places >= 0, weights**2, 0))])
-        known = np.flatnonzero((places >= 0) & (weights > 0))
         found = []
-        for size, (members, table, vectors) in self.by_size.items():
-            owner, start, end = windows(bounds, size)
-            norm = energy[end] - energy[start]
-            rich = np.flatnonzero((norm > 0) & (inside[end] - inside[start] >= LEAST_COSINE**2 * norm))
-            for block in np.array_split(rich, len(rich) * size // _BLOCK_WORDS + 1):
-                if len(block):
-                    sums = _window_sums(table, known, weights, places, start[block], end[block])
-                    cosines = (sums if vectors is None else sums @ vectors) / np.sqrt(norm[block])[:, None]
-                    for near, member in zip(*np.nonzero(cosines >= LEAST_COSINE)):
-                        at, item = block[near], members[member]
-                        low, high = bounds[owner[at]], bounds[owner[at] + 1]
-                        passage = words[max(start[at] - size // 4, low):min(end[at] + size // 4, high)].tolist()
-                        share = self._confirm(item, passage)
-                        if share:
-                            found.append((int(owner[at]), int(item), float(cosines[near, member]), share))
+        for item, text, window in self._candidates(words, bounds).tolist():
+            size, step, low, high = int(self.size[item]), int(self.size[item]) // 4, bounds[text], bounds[text + 1]
+            start = low + window * step
+            share = self._confirm(item, words[max(start - step, low):min(start + size + step, high)].tolist())
+            if share:
+                cosine = self._direction(words[start:min(start + size, high)]) @ self.vectors[item]
+                found.append((text, item, float(cosine), share))
         return found
 
     def _confirm(self, item: int, passage: list[int]) -> float:
         """The share of the item's words that the passage holds in order; 0 if item or answer is not there."""
-        answer = len(self.answers[item].intersection(passage)) / len(self.answers[item])
-        if answer < LEAST_ANSWER:
+        if len(self.answers[item].intersection(passage)) < self.needed[item]:
             return 0.0
         share = common_words(self.items[item].tolist(), passage) / len(self.items[item])
         return share if share >= LEAST_COMMON else 0.0
