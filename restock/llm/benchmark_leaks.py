@@ -1,6 +1,6 @@
 """Benchmark passages in documents, found by the words of their answers and checked word by word.
 
-1. Document frequencies of all words (hashed to ``TERMS``) weigh the terms.
+1. The document frequencies of the benchmark's words weigh them.
 2. A distributed randomised SVD of TF-IDF passages, the benchmark's and a
    bounded sample of the corpus, gives the latent space of the benchmark's
    vocabulary.
@@ -28,8 +28,6 @@ from restock.llm.words import distinct, keep_batches_small, text_slices, word_ha
 from restock.session import stage
 from restock.sources.tables import read_table
 
-TERMS = 1 << 16
-COMMON_SHARE = 1 / 8       # words in more documents than that weigh nothing
 RANK = 256                 # dimensions of the latent space, at most
 SAMPLE_DOCS = 1_000        # documents, about, whose passages help to fit the space
 FIT_WORDS = 64             # words in one of those passages
@@ -38,7 +36,6 @@ LEAST_COMMON = 0.6         # share of an item's words, in order
 ANSWER_WORDS = 5
 LEAST_ANSWER = 0.6
 _POWER_STEPS = 2
-_SMOOTHING = 64            # documents added to the count, so that few documents make no word common
 
 
 def _hashes(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
@@ -46,33 +43,12 @@ def _hashes(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(text.lower() for text in texts)
 
 
-def _document_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts, docs = np.zeros(TERMS, np.int64), 0
-    for batch in text_slices(batches):
-        words, bounds = _hashes(batch["text"])
-        owner = np.repeat(np.arange(len(batch), dtype=np.uint64), np.diff(bounds))
-        held = distinct((owner << np.uint64(16)) | (words % np.uint64(TERMS)))
-        counts += np.bincount((held % np.uint64(TERMS)).astype(np.int64), minlength=TERMS)
-        docs += len(batch)
-    terms = np.flatnonzero(counts)
-    yield pd.DataFrame({"term": np.append(terms, -1), "n": np.append(counts[terms], docs)})
-
-
-def term_weights(docs: DataFrame) -> tuple[np.ndarray, int]:
-    """The inverse document frequency of each hashed term, 0 for very common ones, and the number of documents."""
-    rows = docs.select("text").mapInPandas(_document_counts, "term int, n long").groupBy("term").agg(F.sum("n")).collect()
-    counts = np.zeros(TERMS + 1)
-    for term, n in rows:
-        counts[term] = n
-    share = (counts[:-1] + 1) / (counts[-1] + _SMOOTHING)
-    return np.where(share > COMMON_SHARE, 0, -np.log(share)), int(counts[-1])
-
-
 class Vocabulary:
     """The distinct words of the benchmark and their weights; all other words only lengthen a passage."""
 
-    def __init__(self, words: np.ndarray, weights: np.ndarray):
-        self.words, self.weights = distinct(words), weights
+    def __init__(self, words: np.ndarray):
+        self.words = distinct(words)
+        self.weights = np.ones(len(self.words) + 1)     # the last one is for all other words
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[self.words & np.uint64(len(self.maybe) - 1)] = True
 
@@ -86,7 +62,42 @@ class Vocabulary:
         return found
 
     def weigh(self, words: np.ndarray) -> np.ndarray:
-        return self.weights[(words % np.uint64(TERMS)).astype(np.int64)]
+        return self.weights[self.places(words)]
+
+
+def _document_counts(vocabulary: Vocabulary):
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        size = len(vocabulary.words)
+        counts = np.zeros(size + 1, np.int64)           # the last one counts the documents
+        for batch in text_slices(batches):
+            words, bounds = _hashes(batch["text"])
+            places = vocabulary.places(words)
+            owner = np.repeat(np.arange(len(batch)), np.diff(bounds))
+            counts[:size] += np.bincount(distinct((owner * size + places)[places >= 0]) % size, minlength=size)
+            counts[size] += len(batch)
+        terms = np.flatnonzero(counts)
+        yield pd.DataFrame({"term": terms, "n": counts[terms]})
+    return counted
+
+
+def inverse_frequencies(counts: np.ndarray, docs: int) -> np.ndarray:
+    """The weight of words by the number of documents that hold them, and of a word in none.
+
+    It is positive even for a word in every document, so an item that many
+    documents hold can still be told by its words.
+    """
+    return np.log1p((docs + 1) / (np.append(counts, 0) + 1))
+
+
+def weighted_vocabulary(docs: DataFrame, words: np.ndarray) -> tuple[Vocabulary, int]:
+    """The benchmark's words weighed by their inverse document frequency, and the number of documents."""
+    vocabulary = Vocabulary(words)
+    counts = np.zeros(len(vocabulary.words) + 1)
+    for term, n in docs.select("text").mapInPandas(_document_counts(vocabulary), "term int, n long") \
+            .groupBy("term").agg(F.sum("n")).collect():
+        counts[term] = n
+    vocabulary.weights = inverse_frequencies(counts[:-1], int(counts[-1]))
+    return vocabulary, int(counts[-1])
 
 
 def _gram(rows: Iterable[tuple], basis: np.ndarray) -> np.ndarray:
@@ -245,8 +256,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if not len(words):
         return spark.createDataFrame([], schema)
 
-    weights, n_docs = term_weights(texts)
-    vocabulary = Vocabulary(words, weights)
+    vocabulary, n_docs = weighted_vocabulary(texts, words)
     rate = max(1, n_docs // SAMPLE_DOCS)
     sample = stage(texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(rate)) == 0)
                    .mapInPandas(_sample_passages(vocabulary), "places array<int>, values array<double>"), "passages")
