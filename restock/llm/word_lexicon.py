@@ -22,8 +22,8 @@ class WordLexicon:
             np.split(data[4:], np.cumsum(sizes))
 
     @staticmethod
-    def compile(entries: dict[bytes, list[int]]) -> np.ndarray:
-        """One int32 array with the whole transducer for words of up to ``MOST_BYTES`` bytes."""
+    def compile(entries: dict[bytes, bytes]) -> np.ndarray:
+        """One int32 array with the transducer of some words, up to ``MOST_BYTES`` long, and their packed numbers."""
         words = sorted(word for word in entries if len(word) <= MOST_BYTES)
         known: dict[tuple, int] = {}
         reach: list[int] = []              # words that each state's endings make
@@ -52,7 +52,7 @@ class WordLexicon:
                 output += reach[target]
         edges = np.array(sorted(table), np.int32).reshape(-1, 3)
         final = np.array([signature[0] for signature in known], np.int32)
-        numbers = [entries[word] for word in words]
+        numbers = [np.frombuffer(entries[word], "<i4") for word in words]
         starts = np.cumsum([0, *map(len, numbers)])
         return np.concatenate([[len(edges), len(final), len(words), starts[-1]], *edges.T, final, starts,
                                *numbers]).astype(np.int32)

@@ -20,21 +20,25 @@ def definition() -> str:
     return (Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json").read_text(encoding="utf-8")
 
 
+def packed(ids: list[int]) -> bytes:
+    return np.array(ids, "<u4").tobytes()
+
+
 def test_lexicon_holds_exactly_its_words():
     draw = random.Random(3)
     words = {"".join(draw.choice("abé") for _ in range(draw.randint(1, 7))).encode() for _ in range(500)}
-    entries = {word: [draw.randrange(50_000) for _ in range(draw.randint(0, 4))] for word in words}
-    entries[b"x" * 64] = [7]
+    entries = {word: packed([draw.randrange(50_000) for _ in range(draw.randint(0, 4))]) for word in words}
+    entries[b"x" * 64] = packed([7])
     data = WordLexicon.compile(entries)
     others = [b"a" * 9, b"", b"zebra", b"x" * 63, b"x" * 65, *{word + b"!" for word in words}, *{word[:-1] for word in words}]
     for word, found in zip([*entries, *others], WordLexicon(data).find([*entries, *others])):
-        assert found == (np.array(entries[word], "<u4").tobytes() if word in entries else None)
+        assert found == entries.get(word)
     assert WordLexicon(WordLexicon.compile({})).find([b"a", b""]) == [None, None]
     assert WordLexicon(data).find([]) == []
 
 
 def test_endings_are_shared():
-    alike = WordLexicon.compile({start + b"-ending": [1] for start in (b"a", b"b", b"c", b"d")})
+    alike = WordLexicon.compile({start + b"-ending": packed([1]) for start in (b"a", b"b", b"c", b"d")})
     assert alike[1] == len(b"-ending") + 2          # one chain of states behind the start
 
 
@@ -55,3 +59,14 @@ def test_ids_equal_the_tokenizer(docs, corpus, no_docs, definition, lexicon_word
         assert np.frombuffer(row["tokens"], "<u4").tolist() == ids
         assert row["decoded"] == tokenizer.decode(ids, skip_special_tokens=False)
     assert token_ids.encode_texts(no_docs, definition, lexicon_words).count() == 0
+
+
+def test_single_words_are_merged_exactly(definition):
+    """All pairs of characters below 256, among letters and with contractions, and some words beyond them."""
+    spaces = " \t\n\v\f\r"
+    near = [chr(i) for i in range(256) if chr(i) not in spaces]
+    words = [f"{a}{b}" for a in near for b in near] + [f"Ab{a}'S{a}c'll{a}{a}9" for a in near] + ["<|endoftext|>", "Åe\u0301Σ", "x" * 500]
+    tokenizer = Tokenizer.from_str(definition)
+    expected = [packed(found.ids) for found in tokenizer.encode_batch(words, add_special_tokens=False)]
+    found = token_ids.WordMerger(definition).ids([word.encode() for word in words])
+    assert [word for word, ids, right in zip(words, found, expected) if ids != right] == []
