@@ -1,8 +1,9 @@
 """Training examples from conversations: one per assistant turn, with all turns before it as context.
 
 A turn is written ``<|role|>text<|>``.  Inside roles and texts ``\\`` becomes
-``\\b`` and ``|`` becomes ``\\p``, so no text can look like a mark, and the
-change can be undone.
+``\\b`` and ``|`` becomes ``\\p``; inside roles, which touch both marks, also
+``<`` becomes ``\\l`` and ``>`` becomes ``\\g``.  So nothing in them can look
+like a mark, and the change can be undone.
 """
 
 from __future__ import annotations
@@ -14,12 +15,21 @@ TRAINED_ROLE = "assistant"
 _OPEN, _CLOSE, _END = "<|", "|>", "<|>"
 
 
-def escape(text: Column) -> Column:
-    return F.replace(F.replace(text, F.lit("\\"), F.lit("\\b")), F.lit("|"), F.lit("\\p"))
+_ESCAPES = {"|": "\\p", "<": "\\l", ">": "\\g"}
+
+
+def escape(text: Column, marks: str = "|") -> Column:
+    """The text with backslashes and the given marks escaped."""
+    text = F.replace(text, F.lit("\\"), F.lit("\\b"))
+    for mark in marks:
+        text = F.replace(text, F.lit(mark), F.lit(_ESCAPES[mark]))
+    return text
 
 
 def unescape(text: Column) -> Column:
-    return F.replace(F.replace(text, F.lit("\\p"), F.lit("|")), F.lit("\\b"), F.lit("\\"))
+    for mark, escaped in _ESCAPES.items():
+        text = F.replace(text, F.lit(escaped), F.lit(mark))
+    return F.replace(text, F.lit("\\b"), F.lit("\\"))
 
 
 def prefix_examples(turns: DataFrame) -> DataFrame:
@@ -37,7 +47,7 @@ def prefix_examples(turns: DataFrame) -> DataFrame:
 
     talks = turns.select("conv_id", F.struct("turn", filled("role"), filled("text")).alias("said")) \
         .groupBy("conv_id").agg(F.array_sort(F.collect_list("said")).alias("said"))
-    head = F.transform("said", lambda s: F.concat(F.lit(_OPEN), escape(s["role"]), F.lit(_CLOSE)))
+    head = F.transform("said", lambda s: F.concat(F.lit(_OPEN), escape(s["role"], "|<>"), F.lit(_CLOSE)))
     body = F.transform("said", lambda s: escape(s["text"]))
     trained = F.transform("said", lambda s: s["role"] == TRAINED_ROLE)
     talks = talks.select("conv_id", head.alias("head"), body.alias("body"), trained.alias("trained"))

@@ -11,7 +11,6 @@ and turned into tables that parse many blocks of text side by side.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,12 +29,9 @@ UNDETERMINED = "und"
 _GROUP_CHARS = 1 << 21     # parsed side by side
 
 
-_NO_LETTERS = re.compile(r"[\W\d_]+")
-
-
 def _letters(text: str) -> str:
     """Lower-cased letters with one space for each run of anything else."""
-    return _NO_LETTERS.sub(" ", text.lower()).strip()
+    return " ".join("".join(char if char.isalpha() else " " for char in text.lower()).split())
 
 
 def sample_texts(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS) -> dict[str, str]:
@@ -199,7 +195,10 @@ def identify_language(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
             yield pd.DataFrame({"lang_pred": langs, "score": scores})
 
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    return docs.withColumn("judged_", judge(F.col("text").cast("string"))).select(*kept, "judged_.lang_pred", "judged_.score")
+    # Marked so that a filter on the result doesn't make the plan judge every text twice.
+    judged = judge.asNondeterministic()(F.col("text").cast("string"))
+    rows = docs.select(F.struct(*kept).alias("given"), judged.alias("judged"))
+    return rows.select(*[F.col("given")[c].alias(c) for c in kept], "judged.lang_pred", "judged.score")
 
 
 def held_out() -> F.Column:

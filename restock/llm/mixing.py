@@ -14,6 +14,8 @@ their hash with one bound for each source.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ MAX_EPOCHS = 3
 SEED = 17
 _RANGE_BITS = 10
 
-# Sources belong to domains by the number in their name; what has no weight here counts as 1.
+# Used unless the caller gives others.
 DOMAIN_WEIGHTS = {"web": 5.0, "reference": 3.0, "forum": 2.0}
 LANGUAGE_WEIGHTS = {"en": 4.0, "de": 2.0, "fr": 2.0, "es": 2.0}
 
@@ -76,12 +78,17 @@ def _draw(epoch: Column, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), epoch, F.col("doc_id"), F.col("text_hash"))
 
 
-def mix_sources(docs: DataFrame, budget_share: float = BUDGET_SHARE, max_epochs: int = MAX_EPOCHS,
-                seed: int = SEED) -> DataFrame:
+def mix_sources(docs: DataFrame, budget_share: float = BUDGET_SHARE, max_epochs: int = MAX_EPOCHS, seed: int = SEED,
+                domain_of: Callable[[Column], Column] = source_domain, domain_weights: dict[str, float] | None = None,
+                language_weights: dict[str, float] | None = None) -> DataFrame:
     """The training mix drawn from ``docs(doc_id, text, lang, source, ...)``.
 
+    ``domain_of`` maps the source column to domains.  Domains and languages are
+    weighed by the given positive weights, those without one by 1.
+
     Returns the columns of ``docs`` plus _domain, _tokens (words of the text)
-    and _epoch (0-based); a document stands once for each epoch that takes it.
+    and _epoch (0-based), which replace columns of those names; a document
+    stands once for each epoch that takes it.
     A null language or source counts as an empty name and a null text as no
     tokens.  Texts without words fill no quota and come along with their
     neighbours in the order.  Repeated rows share one place in it.
@@ -93,11 +100,11 @@ def mix_sources(docs: DataFrame, budget_share: float = BUDGET_SHARE, max_epochs:
     # Each word and the space after it become one character: no list of a long text's words is built.
     trimmed = F.btrim(text, F.lit(" \t\n\v\f\r"))
     tokens = F.char_length(F.regexp_replace(trimmed, r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*", "w")).cast("long")
-    keys = [source_domain(name("source")).alias("domain"), name("lang").alias("language"), name("source").alias("origin")]
+    keys = [domain_of(name("source")).alias("domain"), name("lang").alias("language"), name("source").alias("origin")]
     sizes = stage(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), *keys, tokens.alias("tokens")), "mix-sizes")
     sources = sizes.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens")) \
-        .withColumn("w_domain", _weight("domain", DOMAIN_WEIGHTS)) \
-        .withColumn("w_language", _weight("language", LANGUAGE_WEIGHTS)).withColumn("w_origin", F.lit(1.0))
+        .withColumn("w_domain", _weight("domain", DOMAIN_WEIGHTS if domain_weights is None else domain_weights)) \
+        .withColumn("w_language", _weight("language", LANGUAGE_WEIGHTS if language_weights is None else language_weights)).withColumn("w_origin", F.lit(1.0))
     sources = stage(sources, "mix-sources")
     total = sources.agg(F.sum("tokens")).first()[0] or 0
     quotas = stage(source_quotas(sources, total * budget_share, max_epochs)
@@ -116,17 +123,16 @@ def mix_sources(docs: DataFrame, budget_share: float = BUDGET_SHARE, max_epochs:
         .withColumn("upto", F.col("base") + F.sum("tokens").over(within)).where("upto > rest") \
         .groupBy(*LEVELS).agg(F.min("place").alias("bound"))
     # One small row per source.
-    plan = stage(quotas.join(bounds, list(LEVELS), "left").select(
-        *[F.col(c).alias(f"_{c}") for c in LEVELS], F.col("epochs").alias("_epochs"), F.col("bound").alias("_bound")), "mix-plan")
-
-    rows = docs.withColumns({"_d": keys[0], "_l": keys[1], "_s": keys[2], "_tokens": tokens, "_hash": F.xxhash64("text")})
-    place = F.xxhash64(F.lit(seed), F.col("_epochs"), F.col("doc_id"), F.col("_hash"))
-    taken = F.col("_epochs") + F.coalesce(place < F.col("_bound"), F.lit(False)).cast("long")
-    return rows.join(plan, (F.col("_d") == F.col("_domain")) & (F.col("_l") == F.col("_language"))
-                     & (F.col("_s") == F.col("_origin"))) \
-        .withColumn("_taken", taken).where("_taken > 0") \
-        .select(*docs.columns, "_domain", "_tokens",
-                F.explode(F.sequence(F.lit(0).cast("long"), F.col("_taken") - 1)).alias("_epoch"))
+    plan = stage(quotas.join(bounds, list(LEVELS), "left").select(*LEVELS, "epochs", "bound"), "mix-plan")
+
+    # The given columns travel in a struct, so none of their names can clash with those used here.
+    own = [c for c in docs.columns if c not in ("_domain", "_tokens", "_epoch")]
+    rows = docs.select(F.struct(*own).alias("given"), *keys, tokens.alias("tokens"), F.xxhash64("text").alias("text_hash"))
+    place = F.xxhash64(F.lit(seed), F.col("epochs"), F.col("given")["doc_id"], F.col("text_hash"))
+    taken = F.col("epochs") + F.coalesce(place < F.col("bound"), F.lit(False)).cast("long")
+    return rows.join(plan, list(LEVELS)).withColumn("taken", taken).where("taken > 0") \
+        .select(*[F.col("given")[c].alias(c) for c in own], F.col("domain").alias("_domain"), F.col("tokens").alias("_tokens"),
+                F.explode(F.sequence(F.lit(0).cast("long"), F.col("taken") - 1)).alias("_epoch"))
 
 
 def training_mix_at(spark: SparkSession, sf_dir: str) -> DataFrame:

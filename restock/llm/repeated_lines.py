@@ -92,13 +92,14 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     A line of at least ten characters whose key is found in two or more
     documents stays only in the smallest doc_id, there with all its copies.
     Returns the columns of ``docs`` with the new text, plus _n_lines (before
-    dropping) and _n_dropped.  A null text stays null and counts as one empty
+    dropping) and _n_dropped, which replace columns of those names.  A null text stays null and counts as one empty
     line; a row without doc_id is neither compared nor changed.  Repeated rows
     are treated alike.
     """
     keep_batches_small(docs.sparkSession)
-    own = [c for c in docs.columns if c != "text"]
-    rows = docs.withColumn("row_hash_", F.xxhash64("text"))
+    own = [c for c in docs.columns if c not in ("text", "_n_lines", "_n_dropped")]
+    # The given columns travel in a struct, so none of their names can clash with those used here.
+    rows = docs.select(F.struct(*own).alias("given"), "text", F.xxhash64("text").alias("row_hash"))
     lines = _line_hashes(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                                      F.xxhash64("text").alias("row_hash")))
     repeated = stage(lines.groupBy("first", "second")
@@ -121,14 +122,12 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     answers = tables.union(probes).repartition("shard", "copy") \
         .sortWithinPartitions("shard", "copy", F.col("cell").isNull()) \
         .mapInPandas(_probe, "doc_id long, row_hash long, line_no long")
-    dropped = answers.groupBy(F.col("doc_id").alias("doc_id_"), F.col("row_hash").alias("row_hash_")) \
-        .agg(F.collect_set("line_no").alias("dropped_"))
-
-    joined = rows.join(dropped, (rows["doc_id"] == dropped["doc_id_"]) & (rows["row_hash_"] == dropped["row_hash_"]),
-                       "left")
-    return joined.select(*[rows[c] for c in own], _without_lines(rows["text"], "dropped_").alias("text"),
-                         F.coalesce(F.size(F.split(rows["text"], "\n", -1)), F.lit(1)).cast("long").alias("_n_lines"),
-                         F.coalesce(F.array_size("dropped_"), F.lit(0)).cast("long").alias("_n_dropped"))
+    dropped = answers.groupBy("doc_id", F.col("row_hash").alias("hash")).agg(F.collect_set("line_no").alias("dropped"))
+
+    joined = rows.join(dropped, (F.col("given")["doc_id"] == F.col("doc_id")) & (F.col("row_hash") == F.col("hash")), "left")
+    return joined.select(*[F.col("given")[c].alias(c) for c in own], _without_lines("text", "dropped").alias("text"),
+                         F.coalesce(F.size(F.split("text", "\n", -1)), F.lit(1)).cast("long").alias("_n_lines"),
+                         F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long").alias("_n_dropped"))
 
 
 def repeated_lines_at(spark: SparkSession, sf_dir: str) -> DataFrame:
