@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 TRAINED_ROLE = "assistant"
 _OPEN, _CLOSE, _END = "<|", "|>", "<|>"
-
-
 _ESCAPES = {"|": "\\p", "<": "\\l", ">": "\\g"}
 
 

@@ -42,8 +42,8 @@ def good_zone_rows(routed: DataFrame) -> DataFrame:
 
 
 def by_output_file(good: DataFrame) -> DataFrame:
-    """Good-zone rows under the name of their output file, which is what the ledger holds."""
-    return good.withColumn("file_name", F.col("output_name")).drop("output_name")
+    """Good-zone rows under the name of their output file, which is what the ledger holds; ``source_file`` keeps the other."""
+    return good.withColumnRenamed("file_name", "source_file").withColumnRenamed("output_name", "file_name")
 
 
 def unscored_files(good_names: DataFrame, ledger: DataFrame | None) -> DataFrame:
@@ -76,7 +76,8 @@ def build_requests(rows: DataFrame, source: str = SCHEDULED_SOURCE) -> DataFrame
     """Nest flat rows into requests; rows that cannot be built become rejects with a reason.
 
     Integer fields are read as numbers and truncated toward zero, the gap stays
-    a double, and a file without a user column scores as user 0.
+    a double, and a file without a user column scores as user 0.  A
+    ``source_file`` column is kept.
     """
     def cell(c):
         return F.try_element_at(F.col("cells"), F.lit(c))
@@ -101,7 +102,7 @@ def build_requests(rows: DataFrame, source: str = SCHEDULED_SOURCE) -> DataFrame
         F.when(~F.col("rejected"), features).alias("features"),
         F.lit(source).alias("source"), "rejected",
         F.when(F.col("rejected"), F.col("reason")).alias("reason"),
-        "cells",
+        "cells", *[c for c in rows.columns if c == "source_file"],
     )
 
 
@@ -284,7 +285,3 @@ def log_rows(scored: DataFrame, order_cols: list[str], id_base: int, model_versi
         created_at.cast("timestamp_ntz").alias("created_at"),
         *order_cols,
     )
-
-
-LOG_COLUMNS = ("id", "user_id", "input_features", "prediction_result", "probability", "source",
-               "model_version", "created_at")
