@@ -47,6 +47,11 @@ def predictions_by_date_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.predictions_by_date(_log(spark, data_dir), FILTER_START.date(), FILTER_END.date(), source="webapp")
 
 
+def clean_prediction_log_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log stored by day, each prediction once although its batch was retried."""
+    return H.store_by_day(H.without_repeated_batches(_log(spark, data_dir)), job_folder(spark, "clean_log", data_dir))
+
+
 def history_dashboard_at(spark: SparkSession, data_dir: str, now: datetime = PAGE_NOW, user_id: int | None = None,
                          source: str = "all") -> DataFrame:
     """The page as of ``now``; also writes the page rows as a headed CSV download."""

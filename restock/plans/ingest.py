@@ -15,7 +15,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restock.functions.times import naive_time
@@ -26,6 +26,7 @@ from restock.profiles import CORE, EXTENDED
 from restock.session import job_folder
 from restock.sources import sinks
 from restock.sources.drops import ParsedDrops, drop_file_manifest, infer_column_types, parse_drops, preview_rows
+from restock.sources.landing import landed_files, landed_lines
 from restock.sources.tables import read_table
 
 STATS_CHECK_TIME = datetime(2026, 4, 1, 0, 0, 0)
@@ -115,16 +116,47 @@ def ingest_drops(spark: SparkSession, drop_files: DataFrame, drop_lines: DataFra
     finally:
         stats.unpersist()
         flags.unpersist()
-    this_run = F.col("run") == part
-    result = spark.read.parquet(f"{out_dir}/ingestion_stats").filter(this_run) \
-        .join(spark.read.parquet(f"{out_dir}/consumed").filter(this_run)
-              .select("file_name", "route"), "file_name")
-    return result.select(
+    return ingested_files(spark, out_dir, part)
+
+
+def ingested_files(spark: SparkSession, out_dir: str, run: str | None = None) -> DataFrame:
+    """One graded row per file that has been ingested into ``out_dir``, by one run or by all."""
+    stats, consumed = (spark.read.parquet(f"{out_dir}/{table}") for table in ("ingestion_stats", "consumed"))
+    if run is not None:
+        stats, consumed = stats.filter(F.col("run") == run), consumed.filter(F.col("run") == run)
+    return stats.join(consumed.select("file_name", "run", "route"), ["file_name", "run"]).select(
         "file_name", "rows_total", "rows_valid", "rows_invalid",
         F.col("error_summary.missing_column").alias("missing_column"),
         F.col("error_summary.criticality").alias("criticality"), "route")
 
 
+def zone_files(result: DataFrame) -> DataFrame:
+    """The files that arrive in each zone, from the rows that ``ingest_drops`` returns: zone, file_name, output_name, rows."""
+    split = F.col("route") == "split"
+
+    def arrival(zone: str, rows: str) -> Column:
+        name = F.when(split, F.concat(F.lit(f"{zone}_"), "file_name")).otherwise(F.col("file_name"))
+        return F.when(split | (F.col("route") == zone),
+                      F.struct(F.lit(zone).alias("zone"), "file_name", name.alias("output_name"), F.col(rows).alias("rows")))
+
+    both = F.array_compact(F.array(arrival("good", "rows_valid"), arrival("bad", "rows_invalid")))
+    return result.select(F.explode(both).alias("f")).select("f.*")
+
+
+def ingest_folder(spark: SparkSession, folder: str, out_dir: str, now: datetime) -> DataFrame:
+    """Ingest the ``.csv`` files that have landed in ``folder`` and return every file that is in a zone by now.
+
+    Besides the tables of ``ingest_drops``, each good and bad file is written as
+    headed CSV under ``zones``.  Files that an earlier run has consumed are left
+    alone, so a second run over the same folder changes nothing.
+    """
+    part = run_partition(run_id_of(now))
+    ingest_drops(spark, landed_files(spark, folder), landed_lines(spark, folder), out_dir, now)
+    routed = spark.read.parquet(f"{out_dir}/routed_rows").filter(F.col("run") == part)
+    sinks.write_text_files(routed_csv_lines(routed), f"{out_dir}/zones", ["zone", "output_name"], ["line_no"])
+    return zone_files(ingested_files(spark, out_dir))
+
+
 # ---- entry points over a data folder -------------------------------------------------
 
 

@@ -22,6 +22,13 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in store.listStatus(at)] if store.exists(at) else []
 
 
+def listing(spark: SparkSession, folder: str) -> list[tuple[str, int, int]]:
+    """Name, size in bytes and modification time in milliseconds of the files in a folder that Spark would read."""
+    at, store = _located(spark, folder)
+    return [(entry.getPath().getName(), entry.getLen(), entry.getModificationTime()) for entry in store.listStatus(at)
+            if entry.isFile() and not entry.getPath().getName().startswith(("_", "."))]
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> bool:
     """Write a new file; False if there is one already, which is left as it is."""
     at, store = _located(spark, path)

@@ -84,3 +84,32 @@ def test_history_csv_round_trip(spark):
     assert parsed[0] == H.HISTORY_CSV_HEADER.split(",")
     by_id = {int(p[0]): p for p in parsed[1:]}
     assert by_id[2][5] == "scheduled " and by_id[1][4] == "0.5759" and by_id[6][7] == ""
+
+
+def test_only_days_within_the_bounds_are_read(spark, tmp_path):
+    rows = [(i, 0, 1, 0.5, "webapp", datetime(2026, 2, 1 + i % 10, 12, i % 60)) for i in range(100)] + [(900, 0, 1, 0.5, "webapp", None)]
+    log = spark.createDataFrame(rows, "id long, user_id long, prediction_result int, probability double, source string, "
+                                      "created_at timestamp_ntz")
+    stored = H.store_by_day(log, f"{tmp_path}/log")
+    assert stored.count() == 101 and H.filter_predictions(stored, 0, source="webapp").count() == 101
+    start, end = datetime(2026, 2, 2, 12), datetime(2026, 2, 4, 12, 30)
+    want = sorted(r.id for r in H.filter_predictions(log, 0, start, end).collect())
+    for path in (tmp_path / "log").glob("day=*/*.parquet"):
+        if not path.parent.name.endswith(("-02", "-03", "-04")):
+            path.write_bytes(b"made unreadable for the test")
+    assert sorted(r.id for r in H.filter_predictions(stored, 0, start, end).collect()) == want
+    assert H.predictions_by_date(stored, start.date(), end.date()).count() == 30
+
+
+def test_clean_log_counts_retried_batches_once(spark):
+    def batch(minute, users, first_id):
+        time = None if minute is None else datetime(2026, 2, 1, 0, minute)
+        return [(first_id + i, user, (1, 2, None), 1, 0.5, "webapp", "v1.0", time) for i, user in enumerate(users)]
+
+    rows = batch(5, [1, 2, 2], 10) + batch(1, [2, 1, 2], 20) + batch(9, [1, 2], 30) + batch(7, [2, 2, 1], 40) + batch(None, [1, 1], 50)
+    log = spark.createDataFrame(rows, "id long, user_id long, input_features struct<order_dow:int,order_hour_of_day:int,"
+                                      "days_since_prior:double>, prediction_result int, probability double, source string, "
+                                      "model_version string, created_at timestamp_ntz")
+    clean = H.without_repeated_batches(log)
+    assert sorted(r.id for r in clean.collect()) == [20, 21, 22, 30, 31, 50, 51]
+    assert clean.columns == log.columns and H.repeated_log_batches(clean).count() == 0
