@@ -51,10 +51,14 @@ def to_number(c: Column | str) -> Column:
 
 
 def canonical_cell(c: Column | str) -> Column:
-    """Text that is equal for equal cells: numbers by value, text verbatim, null stays null."""
+    """Text that is equal for equal cells: numbers by value, text verbatim, null stays null.
+
+    Integers too long for a double keep all their digits.
+    """
     cc = col_of(c)
     number = F.concat(F.lit("n:"), (to_number(cc) + F.lit(0.0)).cast("string"))
-    return F.coalesce(number, F.concat(F.lit("t:"), cc))
+    digits = F.concat(F.lit("i:"), F.regexp_replace(F.trim(cc), r"^\+?(-?)0*", "$1"))
+    return F.when((F.length(cc) > 15) & is_integer_text(cc), digits).otherwise(F.coalesce(number, F.concat(F.lit("t:"), cc)))
 
 
 def truncate_to_long(c: Column | str) -> Column:

@@ -2,9 +2,10 @@
 
 All rules are column expressions evaluated in one pass over the parsed rows.
 A row's header travels with it, so the missing-column rule needs no join
-back to the file listing; the only extra shuffle is the duplicate check,
-which aggregates (file, canonical row) keys with a partial aggregate and
-joins the first position back (adaptive execution splits a hot key).
+back to the file listing; the only extra shuffle is the duplicate check.  It
+comes last, knows rows by fingerprints of fixed width, aggregates them with a
+partial aggregate and joins the first position back (adaptive execution
+splits a hot key), so a job that asks for counts shuffles no cell.
 """
 
 from __future__ import annotations
@@ -69,30 +70,27 @@ def out_of_range_flag(c: str, lo: float, hi: float) -> Column:
     return _present(c) & n.isNotNull() & ~n.between(lo, hi)
 
 
-def row_key(vals: Column) -> Column:
-    """Canonical text of a whole row: numbers by value, nulls equal, other cells verbatim."""
-    return F.to_json(F.transform(vals, C.canonical_cell))
+def row_key(vals: Column) -> list[Column]:
+    """Two 64-bit hashes of a whole row: numbers by value, nulls equal, other cells verbatim."""
+    cells = F.transform(vals, lambda v: F.coalesce(C.canonical_cell(v), F.lit("null")))
+    return [F.xxhash64(F.lit(salt), cells).alias(name) for salt, name in ((1, "_key1"), (2, "_key2"))]
 
 
-def duplicate_rows(rows: DataFrame) -> DataFrame:
-    """Rows equal to an earlier row of the same file, with the first position they equal."""
-    keyed = rows.select("file_name", "row_idx", row_key(F.col("vals")).alias("_key"))
-    first = keyed.groupBy("file_name", "_key").agg(F.min("row_idx").alias("first_row_idx"))
-    return keyed.join(first, ["file_name", "_key"]) \
-        .filter(F.col("row_idx") > F.col("first_row_idx")) \
-        .select("file_name", "row_idx", "first_row_idx")
+def with_first_position(keyed: DataFrame) -> DataFrame:
+    """Adds ``first_row_idx``, the first position of the same row in the file, to rows with the columns of ``row_key``."""
+    keys = ["file_name", "_key1", "_key2"]
+    return keyed.join(keyed.groupBy(*keys).agg(F.min("row_idx").alias("first_row_idx")), keys).drop("_key1", "_key2")
 
 
-def with_duplicate_flag(rows: DataFrame) -> DataFrame:
-    keyed = rows.withColumn("_key", row_key(F.col("vals")))
-    first = keyed.groupBy("file_name", "_key").agg(F.min("row_idx").alias("_first"))
-    return keyed.join(first, ["file_name", "_key"]) \
-        .withColumn("_dup", F.col("row_idx") > F.col("_first")).drop("_key", "_first")
+def duplicate_rows(rows: DataFrame) -> DataFrame:
+    """Rows equal to an earlier row of the same file, with the first position they equal."""
+    return with_first_position(rows.select("file_name", "row_idx", *row_key(F.col("vals")))) \
+        .filter(F.col("row_idx") > F.col("first_row_idx")).select("file_name", "row_idx", "first_row_idx")
 
 
 def flag_rows(rows: DataFrame, profile: Profile = CORE, rules: Sequence[RowRule] = ()) -> DataFrame:
     """Add ``reasons`` (rules broken, in fixed order, each once) and ``is_bad`` to parsed rows."""
-    t = with_duplicate_flag(rows)
+    t = rows
     # Each checked cell is looked up and read as a number once per row.
     checked = list(dict.fromkeys([*profile.null_checked, *[c for c, _, _ in profile.domains]]))
     for i, c in enumerate(checked):
@@ -106,16 +104,14 @@ def flag_rows(rows: DataFrame, profile: Profile = CORE, rules: Sequence[RowRule]
                     for c, _, _ in profile.domains])
     out_rng = _any([F.col(f"_n{idx[c]}").isNotNull() & ~F.col(f"_n{idx[c]}").between(lo, hi)
                     for c, lo, hi in profile.domains])
-    tags = [
-        F.when(missing, F.lit("missing_column")),
-        F.when(nulls, F.lit("null")),
-        F.when(not_num, F.lit("not_numeric")),
-        F.when(out_rng, F.lit("out_of_range")),
-        F.when(F.col("_dup"), F.lit("duplicate")),
-    ] + [F.when(F.coalesce(r.broken, F.lit(False)), F.lit(f"custom:{r.name}")) for r in rules]
-    scratch = [f"_{k}{i}" for i in range(len(checked)) for k in "pvn"]
-    t = t.withColumn("reasons", F.array_compact(F.array(*tags))).drop("_dup", *scratch)
-    return t.withColumn("is_bad", F.size("reasons") > 0)
+    tags = F.array(F.when(missing, "missing_column"), F.when(nulls, "null"), F.when(not_num, "not_numeric"),
+                   F.when(out_rng, "out_of_range"))
+    own = F.array(F.lit(None).cast("string"), *[F.when(F.coalesce(r.broken, F.lit(False)), f"custom:{r.name}") for r in rules])
+    t = t.select(*rows.columns, F.array_compact(tags).alias("_tags"), F.array_compact(own).alias("_own"), *row_key(F.col("vals")))
+    repeated = F.when(F.col("row_idx") > F.col("first_row_idx"), F.array(F.lit("duplicate"))) \
+        .otherwise(F.array().cast("array<string>"))
+    t = with_first_position(t).withColumn("reasons", F.concat("_tags", repeated, "_own"))
+    return t.select(*rows.columns, "reasons", (F.size("reasons") > 0).alias("is_bad"))
 
 
 def grade(parsed: ParsedDrops, profile: Profile = CORE, rules: Sequence[RowRule] = ()) -> tuple[DataFrame, DataFrame]:

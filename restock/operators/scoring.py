@@ -46,6 +46,12 @@ def by_output_file(good: DataFrame) -> DataFrame:
     return good.withColumnRenamed("file_name", "source_file").withColumnRenamed("output_name", "file_name")
 
 
+def good_file_names(grades: DataFrame) -> DataFrame:
+    """The names of the files in the good zone, from the grades of the dropped files."""
+    name = F.when(F.col("route") == "split", F.concat(F.lit("good_"), "file_name")).otherwise(F.col("file_name"))
+    return grades.filter(F.col("route") != "bad").select(name.alias("file_name"))
+
+
 def unscored_files(good_names: DataFrame, ledger: DataFrame | None) -> DataFrame:
     """Good-zone names not in the ledger, with their 1-based rank in code-point order."""
     pending = good_names.select("file_name").distinct()

@@ -228,28 +228,28 @@ def rule_suite_results_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.rule_suite_results(parsed_at(spark, data_dir))
 
 
-def _stats_at(spark: SparkSession, data_dir: str) -> tuple[ParsedDrops, DataFrame, DataFrame]:
-    parsed = parsed_at(spark, data_dir, materialize=True)
-    flags, stats = Q.grade(parsed)
-    return parsed, flags, stats
+def file_grades_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grade of each file, from counts alone: no row is stored on the way."""
+    parsed = parsed_at(spark, data_dir)
+    return Q.file_quality_stats(parsed, Q.flag_rows(parsed.rows))
 
 
 def file_quality_stats_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stats_at(spark, data_dir)[2].select("file_name", "rows_total", "rows_valid", "rows_invalid",
+    return file_grades_at(spark, data_dir).select("file_name", "rows_total", "rows_valid", "rows_invalid",
                                                  "invalid_pct")
 
 
 def file_criticality_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stats_at(spark, data_dir)[2].select("file_name", "missing_column", "rows_total", "rows_invalid",
+    return file_grades_at(spark, data_dir).select("file_name", "missing_column", "rows_total", "rows_invalid",
                                                  "criticality")
 
 
 def quality_alerts_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.quality_alerts(_stats_at(spark, data_dir)[2])
+    return Q.quality_alerts(file_grades_at(spark, data_dir))
 
 
 def route_drop_rows_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, flags, stats = _stats_at(spark, data_dir)
+    flags, stats = Q.grade(parsed_at(spark, data_dir, materialize=True))
     return Q.route_rows(flags, stats).select("file_name", "row_idx", "zone", "output_name")
 
 

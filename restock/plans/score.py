@@ -21,7 +21,7 @@ from restock.operators import quality as Q
 from restock.operators import scoring as S
 from restock.operators.history import history_dashboard
 from restock.plans import train as PT
-from restock.plans.ingest import parsed_at, run_id_of, run_partition
+from restock.plans.ingest import file_grades_at, parsed_at, run_id_of, run_partition
 from restock.profiles import CORE
 from restock.session import job_folder, stage
 from restock.sources import prediction_log as PL
@@ -202,13 +202,12 @@ def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unscored_files_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    good = S.by_output_file(good_rows_at(spark, data_dir))
-    return S.unscored_files(good.select("file_name"), S.ledger_names(_ledger(spark, data_dir)))
+    return S.unscored_files(S.good_file_names(file_grades_at(spark, data_dir)), S.ledger_names(_ledger(spark, data_dir)))
 
 
 def mark_scored_at(spark: SparkSession, data_dir: str) -> DataFrame:
     names = S.ledger_names(_ledger(spark, data_dir))
-    return S.mark_scored(names, S.unscored_files(S.by_output_file(good_rows_at(spark, data_dir)), names))
+    return S.mark_scored(names, S.unscored_files(S.good_file_names(file_grades_at(spark, data_dir)), names))
 
 
 def scorable_rows_at(spark: SparkSession, data_dir: str) -> DataFrame:

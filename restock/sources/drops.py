@@ -98,7 +98,12 @@ def parse_drops(drop_files: DataFrame, drop_lines: DataFrame, block_lines: int =
     read the rows and the file listing several times rank the lines once.
     """
     lines = clean_lines(drop_lines)
-    with_lines = lines.groupBy("file_name").agg(F.lit(True).alias("has_lines"))
+    # The listing needs no line numbers, so lines are combined per file before they are shuffled.
+    filled = ~F.col("blank")
+    file_info = lines.groupBy("file_name").agg(
+        F.lit(True).alias("has_lines"), F.count_if(filled).alias("_filled"),
+        F.max(F.when(filled, F.size(split_cells(F.col("text"))))).alias("_width"),
+        F.min_by("text", F.when(filled, F.col("line_no"))).alias("_header_text"))
 
     body = lines.filter(~F.col("blank")) \
         .withColumn("_blk", F.floor((F.col("line_no") - 1) / F.lit(block_lines)).cast("long")) \
@@ -119,18 +124,16 @@ def parse_drops(drop_files: DataFrame, drop_lines: DataFrame, block_lines: int =
     blocks = blocks.select(
         "file_name", "_blk",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
-        F.sum("_n").over(per_file).alias("_nonblank"),
         F.max("_max_width").over(per_file).alias("_file_max_width"),
         F.min_by("_first_text", "_blk").over(per_file).alias("_header_text"),
     )
     blocks = blocks.withColumn("header", _header_names(split_cells(F.col("_header_text")))) \
                    .withColumn("readable", F.col("_file_max_width") <= F.size("header"))
 
-    file_info = blocks.filter(F.col("_off") == 0).select(
-        "file_name", "header", "readable", (F.col("_nonblank") - 1).alias("_data_rows"))
-    files = csv_files(drop_files) \
-        .join(with_lines, "file_name", "left") \
-        .join(file_info, "file_name", "left") \
+    file_info = file_info.withColumn("header", _header_names(split_cells(F.col("_header_text")))).select(
+        "file_name", "has_lines", "header", (F.col("_width") <= F.size("header")).alias("readable"),
+        (F.col("_filled") - 1).alias("_data_rows"))
+    files = csv_files(drop_files).join(file_info, "file_name", "left") \
         .select(
             "file_name",
             F.coalesce(F.col("has_lines"), F.lit(False)).alias("has_lines"),

@@ -144,3 +144,11 @@ def test_extended_profile(spark):
     _, flags = _flags(spark, files, EXTENDED)
     assert _reasons(flags, "e.csv") == [[], ["out_of_range"], ["not_numeric"]]
     assert _reasons(flags, "core.csv") == [["missing_column"]]
+
+
+def test_long_integers_are_equal_only_digit_by_digit(spark):
+    header, rest = "user_id,order_dow,order_hour_of_day,days_since_prior", ",1,2,3.0"
+    users = ["9007199254740993", "9007199254740992", "+9007199254740993", "09007199254740993", "7", "7.0", " 7", "-9007199254740993"]
+    parsed = parse_drops(*drop_tables(spark, {"a.csv": csv_text(header, [user + rest for user in users])}))
+    found = sorted((r.row_idx, r.first_row_idx) for r in Q.duplicate_rows(parsed.rows).collect())
+    assert found == [(2, 0), (3, 0), (5, 4), (6, 4)]
