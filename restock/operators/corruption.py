@@ -8,6 +8,8 @@ the duplicate draws that copy rows within their file.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -124,15 +126,35 @@ def apply_faults(cells: DataFrame, fault: Column) -> DataFrame:
     return t.withColumn("header", header).withColumn("cells", cells_map)
 
 
-def check_fault(name: str) -> str:
-    if name not in FAULTS:
-        raise ValueError(f"unknown fault {name!r}; expected one of {', '.join(FAULTS)}")
+# A caller's fault: text rows (chunk_name, row_idx, extended columns) of the files that drew it to their changed rows.
+OwnFault = Callable[[DataFrame], DataFrame]
+
+
+def check_fault(name: str, known: Sequence[str] = FAULTS) -> str:
+    if name not in known:
+        raise ValueError(f"unknown fault {name!r}; expected one of {', '.join(known)}")
     return name
 
 
-def drawn_fault(share: float = FAULT_SHARE) -> Column:
+def drawn_fault(share: float = FAULT_SHARE, known: Sequence[str] = FAULTS) -> Column:
     """Per chunk: with probability ``share`` a uniformly drawn fault name, else null."""
-    return F.when(unit_draw("corrupt:file", "chunk_name") < share, _choice(FAULTS, "corrupt:fault", "chunk_name"))
+    return F.when(unit_draw("corrupt:file", "chunk_name") < share, _choice(tuple(known), "corrupt:fault", "chunk_name"))
+
+
+def apply_own_fault(cells: DataFrame, name: str, change: OwnFault) -> DataFrame:
+    """``apply_faults`` for a caller's fault; ``hit`` is null, as only the caller knows which rows it changes.
+
+    The changed rows must keep chunk_name and row_idx; all their other columns
+    are the file's columns, so a fault may add, drop or rename some.
+    """
+    changed = change(cells.select("chunk_name", "row_idx", *EXTENDED_COLUMNS))
+    columns = [c for c in changed.columns if c not in ("chunk_name", "row_idx")]
+    text = {c: F.col(c).cast("string") for c in columns}
+    return changed.select(
+        "chunk_name", "row_idx", F.lit(name).alias("fault"), F.lit(None).cast("boolean").alias("hit"),
+        *[text.get(c, F.lit(None).cast("string")).alias(c) for c in EXTENDED_COLUMNS],
+        F.array(*map(F.lit, columns)).alias("header"),
+        F.create_map(*[x for c in columns for x in (F.lit(c), text[c])]).alias("cells"))
 
 
 def faulted_name(fault: Column) -> Column:
@@ -141,11 +163,21 @@ def faulted_name(fault: Column) -> Column:
         .otherwise(F.col("chunk_name"))
 
 
-def corrupt_files(cells: DataFrame, fault: str | None = None, share: float = FAULT_SHARE) -> DataFrame:
+def corrupt_files(cells: DataFrame, fault: str | None = None, share: float = FAULT_SHARE,
+                  own_faults: Mapping[str, OwnFault] | None = None) -> DataFrame:
     """Each chunk file gets, with probability ``share``, one drawn fault (or the named fault for
-    every file) and the suffix ``_err_<fault>``; the rest are copied."""
-    chosen = F.lit(check_fault(fault)) if fault is not None else drawn_fault(share)
-    out = apply_faults(cells, chosen)
+    every file) and the suffix ``_err_<fault>``; the rest are copied.
+
+    ``own_faults`` are drawn like the built-in ones and run only on the files that drew them.
+    """
+    own = own_faults or {}
+    if taken := sorted(set(own) & set(FAULTS)):
+        raise ValueError(f"built-in faults cannot be replaced: {', '.join(taken)}")
+    known = (*FAULTS, *own)
+    chosen = F.lit(check_fault(fault, known)) if fault is not None else drawn_fault(share, known)
+    out = apply_faults(cells.filter(~F.coalesce(chosen.isin(*own), F.lit(False))) if own else cells, chosen)
+    for name, change in own.items():
+        out = out.unionByName(apply_own_fault(cells.filter(chosen == name), name, change), allowMissingColumns=True)
     return out.withColumn("file_name", faulted_name(F.col("fault")))
 
 

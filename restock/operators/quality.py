@@ -34,6 +34,17 @@ class RowRule:
     broken: Column
 
 
+@dataclass(frozen=True)
+class FileRule:
+    """A caller-supplied suite rule about a whole file.
+
+    ``holds`` is an aggregate over the file's data rows (their ``row_idx``,
+    ``header``, ``vals`` and ``cells``); null counts as false.
+    """
+    name: str
+    holds: Column
+
+
 def label_is_binary() -> RowRule:
     """Example caller rule: a present, non-null label must read as 0 or 1."""
     v = F.try_element_at(F.col("cells"), F.lit("reordered"))
@@ -237,9 +248,10 @@ def quality_alerts(stats: DataFrame) -> DataFrame:
     )
 
 
-def rule_suite_results(parsed: ParsedDrops, profile: Profile = CORE) -> DataFrame:
+def rule_suite_results(parsed: ParsedDrops, profile: Profile = CORE, rules: Sequence[FileRule] = ()) -> DataFrame:
     """The named suite per readable file: ``exists`` for each required column, ``not_null`` and
-    ``between`` for each feature, with success and offending row count."""
+    ``between`` for each feature, with success and offending row count; then the caller's rules as
+    ``custom:<name>``, without a count."""
     feats = profile.domains
     aggs = []
     for i, (c, lo, hi) in enumerate(feats):
@@ -247,7 +259,10 @@ def rule_suite_results(parsed: ParsedDrops, profile: Profile = CORE) -> DataFram
         n = C.to_number(v)
         aggs.append(F.count_if(v.isNull()).alias(f"_null{i}"))
         aggs.append(F.count_if(v.isNotNull() & (n.isNull() | ~n.between(lo, hi))).alias(f"_rng{i}"))
-    counts = parsed.rows.groupBy("file_name").agg(*aggs)
+    own = [F.coalesce(r.holds, F.lit(False)).alias(f"_own{i}") for i, r in enumerate(rules)]
+    # What the rules say about a file without data rows, which has no group of its own.
+    without_rows = parsed.rows.limit(0).agg(*own).first() if own else ()
+    counts = parsed.rows.groupBy("file_name").agg(*aggs, *own)
     files = parsed.files.filter(F.col("readable")).select("file_name", "header")
     j = files.join(counts, "file_name", "left")
     hdr = F.coalesce(F.col("header"), F.array().cast("array<string>"))
@@ -262,6 +277,10 @@ def rule_suite_results(parsed: ParsedDrops, profile: Profile = CORE) -> DataFram
             cnt = F.when(present, F.coalesce(F.col(f"{kind}{i}"), F.lit(0))).cast("long")
             entries.append(F.struct(F.lit(f"{prefix}:{c}").alias("rule"),
                                     (present & (cnt == 0)).alias("success"), cnt.alias("unexpected_count")))
+    for i, r in enumerate(rules):
+        entries.append(F.struct(F.lit(f"custom:{r.name}").alias("rule"),
+                                F.coalesce(f"_own{i}", F.lit(without_rows[i])).alias("success"),
+                                F.lit(None).cast("long").alias("unexpected_count")))
     return j.select("file_name", F.explode(F.array(*entries)).alias("r")) \
             .select("file_name", "r.rule", "r.success", "r.unexpected_count")
 

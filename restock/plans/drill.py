@@ -158,6 +158,17 @@ def corrupt_files_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return drill_files(_orders(spark, data_dir)).select("file_name", "row_idx", "fault", "cells")
 
 
+def gap_in_hours(rows: DataFrame) -> DataFrame:
+    """A fault of exports that give the gap between orders in hours instead of days."""
+    return rows.withColumn("days_since_prior_order", F.col("days_since_prior_order").cast("double") * 24)
+
+
+def custom_faults_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corruption drill with gaps in hours among its faults."""
+    files = X.corrupt_files(extended_cells(_orders(spark, data_dir)), own_faults={"gap_in_hours": gap_in_hours})
+    return files.select("file_name", "row_idx", "fault", "cells")
+
+
 def noise_drop_column_at(spark: SparkSession, data_dir: str) -> DataFrame:
     out = X.inject_noise(core_cells(_orders(spark, data_dir)), NOISE_LEVEL, ("drop",))
     return out.filter(F.col("row_idx") == 0).select("chunk_name", "dropped")

@@ -228,6 +228,11 @@ def rule_suite_results_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.rule_suite_results(parsed_at(spark, data_dir))
 
 
+def custom_suite_rules_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rule suite with a rule of our own: an export of fewer than ten rows was probably cut off."""
+    return Q.rule_suite_results(parsed_at(spark, data_dir), rules=[Q.FileRule("enough_rows", F.count(F.lit(1)) >= 10)])
+
+
 def file_grades_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grade of each file, from counts alone: no row is stored on the way."""
     parsed = parsed_at(spark, data_dir)

@@ -86,3 +86,28 @@ def test_extended_rules_catch_drill_faults(spark):
             assert r.hit_row_bad and r.rows_bad >= r.clean_rows_bad
         if r.fault == "duplicate":
             assert r.rows_bad == r.clean_rows_bad + 1
+
+
+def test_own_fault_runs_only_on_the_files_that_drew_it(spark):
+    size = 5
+    rows = [(f"chunk_{n:04d}.csv", i, size, 1, 2, i if i else None, 4, 5, 6, 0) for n in range(400) for i in range(size)]
+    cells = X.text_cells(spark.createDataFrame(rows, ["chunk_name", "row_idx", "chunk_rows", *X.EXTENDED_COLUMNS]), X.EXTENDED_COLUMNS)
+    seen = []
+
+    def late(files):
+        seen.append(files.select("chunk_name").distinct().count())
+        return files.withColumn("days_since_prior_order", F.col("days_since_prior_order").cast("int") + 100).drop("aisle_id")
+
+    got = X.corrupt_files(cells, own_faults={"late": late}).collect()
+    hit = [r for r in got if r.fault == "late"]
+    assert seen == [len(hit) // size] and seen[0] > 0
+    assert all(r.file_name == r.chunk_name.replace(".csv", "_err_late.csv") and "aisle_id" not in r.cells for r in hit)
+    assert {(r.row_idx, r.cells["days_since_prior_order"]) for r in hit} == \
+        {(0, None), (1, "101"), (2, "102"), (3, "103"), (4, "104")}
+    assert {r.fault for r in got} == {None, "late", *X.FAULTS}
+    assert len({r.chunk_name for r in got}) == 400
+    named = X.corrupt_files(cells, "late", own_faults={"late": late})
+    assert named.filter("fault = 'late'").count() == 400 * size
+    for wrong in ({"fault": "early", "own_faults": {"late": late}}, {"own_faults": {"null": late}}, {"fault": "late"}):
+        with pytest.raises(ValueError):
+            X.corrupt_files(cells, **wrong)

@@ -152,3 +152,16 @@ def test_long_integers_are_equal_only_digit_by_digit(spark):
     parsed = parse_drops(*drop_tables(spark, {"a.csv": csv_text(header, [user + rest for user in users])}))
     found = sorted((r.row_idx, r.first_row_idx) for r in Q.duplicate_rows(parsed.rows).collect())
     assert found == [(2, 0), (3, 0), (5, 4), (6, 4)]
+
+
+def test_own_suite_rules_judge_whole_files(spark):
+    parsed = parse_drops(*drop_tables(spark, {"two.csv": csv_text(CORE_HEADER, [distinct_rows(1)] * 2),
+                                              "one.csv": csv_text(CORE_HEADER, ["x,9,1,1,1"]), "head.csv": CORE_HEADER + "\n",
+                                              "wide.csv": csv_text("a", ["1,2"])}))
+    rules = [Q.FileRule("two_rows", F.count(F.lit(1)) >= 2), Q.FileRule("few_rows", F.count(F.lit(1)) < 2)]
+    plain = {tuple(r) for r in Q.rule_suite_results(parsed).collect()}
+    every = {tuple(r) for r in Q.rule_suite_results(parsed, rules=rules).collect()}
+    assert plain < every and every - plain == {
+        ("two.csv", "custom:two_rows", True, None), ("two.csv", "custom:few_rows", False, None),
+        ("one.csv", "custom:two_rows", False, None), ("one.csv", "custom:few_rows", True, None),
+        ("head.csv", "custom:two_rows", False, None), ("head.csv", "custom:few_rows", True, None)}
