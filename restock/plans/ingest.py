@@ -15,7 +15,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from restock.functions.times import naive_time
@@ -55,9 +55,10 @@ def pending_files(drop_files: DataFrame, consumed: DataFrame | None, run_part: s
     return drop_files.join(earlier, "file_name", "left_anti")
 
 
-def ingestion_stats_rows(stats: DataFrame, run_id: str, now: datetime, id_base: int) -> DataFrame:
-    """Ingestion log rows with ids after ``id_base`` in file-name order."""
-    ranked = global_positions(stats, ["file_name"], "_pos")
+def ingestion_stats_rows(stats: DataFrame, run_id: str, now: datetime, id_base: int, few: bool = False) -> DataFrame:
+    """Ingestion log rows with ids after ``id_base`` in file-name order; ``few`` of them are numbered in one task."""
+    ranked = stats.withColumn("_pos", F.row_number().over(Window.orderBy("file_name")) - 1) if few \
+        else global_positions(stats, ["file_name"], "_pos")
     return ranked.select(
         (F.col("_pos") + F.lit(id_base + 1)).cast("long").alias("id"),
         F.lit(run_id).alias("run_id"),
@@ -77,7 +78,8 @@ def ingest_drops(spark: SparkSession, drop_files: DataFrame, drop_lines: DataFra
     (one record per raw file, the run's completion record).  ``run_key``
     names the run's partition (default: derived from ``now``); writing the
     same run again replaces its partitions.  Stats ids follow ``id_base``
-    (default: the largest id of earlier runs).  ``skip_consumed`` leaves out
+    (default: the largest id of earlier runs).  Without ``materialize`` rows
+    are kept in memory instead of stored, for a handful of files at a time.  ``skip_consumed`` leaves out
     files an earlier run consumed; a caller whose source already yields each
     file once (the file stream) may turn it off.
     """
@@ -101,7 +103,7 @@ def ingest_drops(spark: SparkSession, drop_files: DataFrame, drop_lines: DataFra
             base = sinks.max_id_excluding(existing, "id", "run", part)
         else:
             base = id_base
-        sinks.overwrite_partitions(ingestion_stats_rows(stats, run_id, now, base).select("*", run),
+        sinks.overwrite_partitions(ingestion_stats_rows(stats, run_id, now, base, few=not materialize).select("*", run),
                                    f"{out_dir}/ingestion_stats", ["run"])
         sinks.overwrite_partitions(Q.quality_alerts(stats).select("*", F.lit(run_id).alias("run_id"), run),
                                    f"{out_dir}/alerts", ["run"])
