@@ -35,6 +35,7 @@ BENCHMARK_WEIGHT = 50.0    # of a benchmark passage against a corpus passage in
 LEAST_COMMON = 0.6         # share of an item's words, in order
 ANSWER_WORDS = 5
 LEAST_ANSWER = 0.6
+_SUMS = 4
 _POWER_STEPS = 2
 
 
@@ -117,7 +118,7 @@ def latent_space(passages: DataFrame, benchmark: list[tuple], size: int) -> np.n
     """
     rank = min(RANK, size)
     basis = np.linalg.qr(np.random.default_rng(7).standard_normal((size, rank)))[0]
-    rows = passages.rdd.map(tuple)
+    rows = passages.coalesce(_SUMS).rdd.map(tuple)           # the sample is small, and each partition returns a whole matrix
 
     def product(basis: np.ndarray) -> np.ndarray:
         parts = rows.mapPartitions(lambda part: [_gram(part, basis)]).treeReduce(np.add) \
