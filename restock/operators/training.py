@@ -58,12 +58,16 @@ def require_columns(df: DataFrame, columns: list[str] | tuple[str, ...]) -> None
         raise ValueError(f"missing required columns: {', '.join(missing)}")
 
 
-def assemble_rows(order_lines: DataFrame, profile: Profile = CORE) -> DataFrame:
-    """line_id, the profile's features as doubles (named as in the profile) and label."""
+def feature_rows(order_lines: DataFrame, profile: Profile = CORE) -> DataFrame:
+    """line_id, the profile's features as doubles (named as in the profile) and label; nulls stay."""
     require_columns(order_lines, [SOURCE_COLUMN.get(c, c) for c in profile.features] + [profile.label])
     feats = [F.col(SOURCE_COLUMN.get(c, c)).cast("double").alias(c) for c in profile.features]
-    rows = order_lines.select("line_id", *feats, F.col(profile.label).cast("int").alias("label"))
-    return rows.dropna(subset=list(profile.features))
+    return order_lines.select("line_id", *feats, F.col(profile.label).cast("int").alias("label"))
+
+
+def assemble_rows(order_lines: DataFrame, profile: Profile = CORE) -> DataFrame:
+    """The rows that a model can learn from: those of ``feature_rows`` without a null feature."""
+    return feature_rows(order_lines, profile).dropna(subset=list(profile.features))
 
 
 def feature_vectors(rows: DataFrame, profile: Profile = CORE) -> DataFrame:
@@ -117,6 +121,13 @@ def stratified_split(rows: DataFrame, share: float = VALIDATION_SHARE, seed: int
     return ranked.withColumn("is_validation", (F.col("_pos") - offset) < quota).drop("_key", "_pos")
 
 
+def stratified_folds(rows: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
+    """Add ``fold``, 0 to folds - 1: a seeded choice with equal sizes and equal class shares, give or take a row."""
+    key = F.xxhash64(F.lit(seed), F.lit("fold"), F.col("line_id"))
+    ranked = global_positions(rows.withColumn("_key", key), ["label", "_key", "line_id"], "_pos")
+    return ranked.withColumn("fold", F.pmod("_pos", F.lit(folds)).cast("int")).drop("_key", "_pos")
+
+
 def fit_scaler(train: DataFrame, features: tuple[str, ...]) -> tuple[SQLTransformer, list[tuple[str, float, float]]]:
     """Mean and population deviation (1 when 0) per feature, frozen into a SQL stage."""
     aggs = []
@@ -133,12 +144,13 @@ def fit_scaler(train: DataFrame, features: tuple[str, ...]) -> tuple[SQLTransfor
     return SQLTransformer(statement=f"SELECT *, {exprs} FROM __THIS__"), fitted
 
 
-def forest_pipeline(scaler: SQLTransformer, profile: Profile, seed: int = SEED) -> Pipeline:
+def forest_pipeline(scaler: SQLTransformer, profile: Profile, seed: int = SEED, max_depth: int | None = None) -> Pipeline:
+    """Scaler, assembler and forest with the profile's settings, or with another depth limit."""
     s = FOREST[profile.name]
     assembler = VectorAssembler(inputCols=[f"{c}__z" for c in profile.features], outputCol="features_vec",
                                 handleInvalid="error")
     forest = RandomForestClassifier(featuresCol="features_vec", labelCol="label", numTrees=s.num_trees,
-                                    maxDepth=s.max_depth, minInstancesPerNode=s.min_leaf_rows,
+                                    maxDepth=max_depth or s.max_depth, minInstancesPerNode=s.min_leaf_rows,
                                     featureSubsetStrategy=s.features_per_split, maxBins=s.max_bins, seed=seed)
     return Pipeline(stages=[scaler, assembler, forest])
 

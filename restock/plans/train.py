@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from restock.operators import training as T
+from restock.operators.scoring import decide
 from restock.profiles import CORE, EXTENDED, Profile, get_profile
 from restock.session import workspace
 from restock.sources.tables import read_table
@@ -122,11 +123,6 @@ def score_rows(tm: TrainedModel, rows: DataFrame) -> DataFrame:
     return T.class_one_probability(tm.model, rows)
 
 
-def decide(p: F.Column) -> tuple[F.Column, F.Column]:
-    """Reorder decision from the unrounded probability, and the reported 4-decimal probability."""
-    return p >= F.lit(0.5), F.round(p, 4)
-
-
 # ---- entry points over a data folder -------------------------------------------------
 
 
