@@ -35,7 +35,7 @@ BENCHMARK_WEIGHT = 50.0    # of a benchmark passage against a corpus passage in
 LEAST_COMMON = 0.6         # share of an item's words, in order
 ANSWER_WORDS = 5
 LEAST_ANSWER = 0.6
-_SUMS = 4
+_SUMS = 2                  # matrices that come back from the sample in each step
 _POWER_STEPS = 2
 
 
@@ -105,7 +105,7 @@ def _gram(rows: Iterable[tuple], basis: np.ndarray) -> np.ndarray:
     """A-transposed times A times ``basis`` for sparse rows (distinct places, values)."""
     product = np.zeros_like(basis)
     for places, values in rows:
-        places, values = np.asarray(places, np.int64), np.asarray(values)
+        places, values = np.asarray(places, np.int64), np.asarray(values, basis.dtype)
         product[places] += values[:, None] * (values @ basis[places])[None, :]
     return product
 
@@ -117,7 +117,7 @@ def latent_space(passages: DataFrame, benchmark: list[tuple], size: int) -> np.n
     the partitions of ``passages(places, values)`` and adds up their products.
     """
     rank = min(RANK, size)
-    basis = np.linalg.qr(np.random.default_rng(7).standard_normal((size, rank)))[0]
+    basis = np.linalg.qr(np.random.default_rng(7).standard_normal((size, rank), np.float32))[0]
     rows = passages.coalesce(_SUMS).rdd.map(tuple)           # the sample is small, and each partition returns a whole matrix
 
     def product(basis: np.ndarray) -> np.ndarray:
