@@ -41,6 +41,7 @@ TOP = 65534               # largest register value
 SCALE = 20.0              # hash rate; puts sets of any size well inside the registers' range
 MARGIN = 0.25             # about five standard errors of the estimate from 72 registers
 BLOCK = 1000              # classes in one block of a large neighbourhood
+PAIRS_AT_ONCE = 4096      # whose likelihoods are worked out together; each takes some kilobytes of scratch memory
 
 _KEYS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64))
 _FACTORS = ((_KEYS >> np.uint64(32)) | np.uint64(1)).astype(np.uint32)[:, None]
@@ -108,8 +109,8 @@ def _likely(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
     equal = REGISTERS - above - above.T
     a, b = np.nonzero(np.triu(equal >= REGISTERS // 4, 1))
     likely = np.zeros(above.shape, bool)
-    for at in range(0, len(a), 50_000):
-        i, j = a[at:at + 50_000], b[at:at + 50_000]
+    for at in range(0, len(a), PAIRS_AT_ONCE):
+        i, j = a[at:at + PAIRS_AT_ONCE], b[at:at + PAIRS_AT_ONCE]
         likely[i, j] = likeliest_similarity(above[i, j], above[j, i], sizes[i], sizes[j]) >= PERCENT / 100 - MARGIN
     return likely | likely.T
 
