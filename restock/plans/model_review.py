@@ -20,12 +20,6 @@ FOLDS = 3
 FITS_AT_ONCE = 4
 
 
-def _fit(train: DataFrame, profile: Profile, depth: int):
-    """Scaler and forest fitted on these rows alone."""
-    scaler, fitted = T.fit_scaler(train, profile.features)
-    return T.forest_pipeline(scaler, profile, max_depth=depth).fit(train), fitted
-
-
 def fold_areas(train: DataFrame, profile: Profile, depths: tuple[int, ...], folds: int = FOLDS) -> dict[int, float | None]:
     """Per depth the mean area under the ROC curve over the folds, each judged by a forest of the other folds.
 
@@ -36,7 +30,7 @@ def fold_areas(train: DataFrame, profile: Profile, depths: tuple[int, ...], fold
 
     def area(job: tuple[int, int]) -> float | None:
         depth, fold = job
-        model, _ = _fit(rows.filter(F.col("fold") != fold), profile, depth)
+        model, _ = T.fit_forest(rows.filter(F.col("fold") != fold), profile, depth)
         return T.roc_auc(T.class_one_probability(model, rows.filter(F.col("fold") == fold)))
 
     jobs = [(depth, fold) for depth in depths for fold in range(folds)]
@@ -59,7 +53,7 @@ def tune_depth(order_lines: DataFrame, profile: Profile, path: str, depths: tupl
     train, held_out = split.filter("not is_validation"), split.filter("is_validation")
     means = fold_areas(train, profile, depths)
     best = min(depths, key=lambda depth: (-(means[depth] or 0.0), depth))
-    model, fitted = _fit(train, profile, best)
+    model, fitted = T.fit_forest(train, profile, best)
     area = T.roc_auc(T.class_one_probability(model, held_out))
     PT.save_model(model, path, {
         "profile": profile.name, "version": T.MODEL_VERSION[profile.name], "features": list(profile.features),

@@ -86,3 +86,15 @@ def test_metrics_on_fixed_scores(spark):
     assert rep["Reordered"][4] == 3 and rep["accuracy"][3] == pytest.approx(0.5)
     with pytest.raises(ValueError):
         T.assemble_rows(scored, CORE)
+
+
+def test_rows_that_agree_are_learned_from_together(spark):
+    train = T.assemble_rows(_orders(spark), CORE)
+    copies = train.crossJoin(spark.range(40)).drop("id")
+    rows = T.weighted_rows(copies, CORE, apart=5_000)
+    assert rows.count() < 5_000 + train.count()
+    keys = [*CORE.features, "label"]
+    weights = {tuple(r)[:-1]: r[-1] for r in rows.groupBy(*keys).agg(F.sum("weight")).collect()}
+    counts = {tuple(r)[:-1]: r[-1] for r in copies.groupBy(*keys).count().collect()}
+    assert {key: round(weight, 6) for key, weight in weights.items()} == counts
+    assert T.weighted_rows(train, CORE).agg(F.count("*"), F.sum("weight")).first() == (train.count(), train.count())
