@@ -1,10 +1,11 @@
 """Ingestion of real CSV files in a folder."""
 
+import os
 from datetime import datetime
 
 from conftest import CORE_HEADER, csv_text, distinct_rows, drop_tables
 from restock.plans.ingest import ingest_drops, ingest_folder, zone_files
-from restock.sources.landing import landed_lines
+from restock.sources.landing import landed_files, landed_lines
 
 
 def test_line_numbers_of_a_file_in_many_splits(spark, tmp_path):
@@ -24,6 +25,18 @@ def test_line_numbers_of_a_file_in_many_splits(spark, tmp_path):
     assert got == {(r.file_name, r.line_no): r.line for r in want.collect()}
 
 
+def test_files_are_listed_and_read_once(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "empty.csv").write_text("")
+    os.utime(tmp_path / "a.csv", (1_700_000_000,) * 2)
+    os.utime(tmp_path / "empty.csv", (1_700_000_001,) * 2)
+    assert sorted(map(tuple, landed_files(spark, str(tmp_path)).collect())) == [
+        ("a.csv", datetime(2023, 11, 14, 22, 13, 20), 8), ("empty.csv", datetime(2023, 11, 14, 22, 13, 21), 0)]
+    lines = landed_lines(spark, str(tmp_path))
+    (tmp_path / "a.csv").unlink()                           # lines that were read don't depend on the file any more
+    assert sorted((r.line_no, r.line) for r in lines.collect()) == [(1, "a,b"), (2, "1,2")]
+
+
 def test_folder_equals_the_table_job_and_runs_once(spark, tmp_path):
     files = {"good.csv": csv_text(CORE_HEADER, [distinct_rows(1), distinct_rows(2)]),
              "half.csv": csv_text(CORE_HEADER, [distinct_rows(3), "5,9,1,1.0,0"]),
