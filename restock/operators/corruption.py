@@ -30,6 +30,7 @@ TYPE_TOKEN = "not_a_number"
 OUTLIER_VALUES = ("999", "-99", "10000")
 EXTRA_COLUMN, EXTRA_VALUE = "unexpected_field", "garbage"
 FAULTS = ("null", "range", "category", "type", "duplicate", "outlier", "schema")
+CELL_FAULTS = ("null", "range", "category", "type", "outlier")        # each changes one cell of its file
 FAULT_SHARE = 0.3
 
 # Core columns of a noise drill file, the cell faults and their tokens.
@@ -58,42 +59,26 @@ def _choice(values: tuple[str, ...], tag: str, *keys) -> Column:
     return F.element_at(F.array(*[F.lit(v) for v in values]), pick_index(tag, len(values), *keys) + 1)
 
 
-def _hit_row(tag: str) -> Column:
-    return F.col("row_idx") == pick_index(f"{tag}:row", F.col("chunk_rows"), "chunk_name")
-
-
-def fault_columns(fault: Column) -> dict[str, Column]:
-    """New text of each extended column under ``fault`` (a per-row fault name or null)."""
-    out = {c: F.col(c) for c in EXTENDED_COLUMNS}
-    null_col = _choice(FEATURES, "null:col", "chunk_name")
-    range_col = _choice(FEATURES, "range:col", "chunk_name")
-    range_k = 10 + pick_index("range:k", 41, "chunk_name")
-    cat_col = _choice(CATEGORY_COLUMNS, "category:col", "chunk_name")
-    cat_tok = _choice(CATEGORY_TOKENS, "category:token", "chunk_name")
-    type_col = _choice(TYPE_COLUMNS, "type:col", "chunk_name")
-    outlier = _choice(OUTLIER_VALUES, "outlier:value", "chunk_name")
-    for c in EXTENDED_COLUMNS:
-        v = out[c]
-        v = F.when((fault == "null") & _hit_row("null") & (null_col == c), F.lit(None).cast("string")).otherwise(v)
-        if c in UPPER_BOUND:
-            v = F.when((fault == "range") & _hit_row("range") & (range_col == c),
-                       (F.lit(UPPER_BOUND[c]) + range_k).cast("string")).otherwise(v)
-        if c in CATEGORY_COLUMNS:
-            v = F.when((fault == "category") & _hit_row("category") & (cat_col == c), cat_tok).otherwise(v)
-        if c in TYPE_COLUMNS:
-            v = F.when((fault == "type") & _hit_row("type") & (type_col == c), F.lit(TYPE_TOKEN)).otherwise(v)
-        if c == "days_since_prior_order":
-            v = F.when((fault == "outlier") & _hit_row("outlier"), outlier).otherwise(v)
-        out[c] = v
-    return out
-
-
-def hit_flag(fault: Column) -> Column:
-    """True on the row a single-row fault changed (the appended copy for ``duplicate``)."""
-    single = F.lit(False)
-    for f in ("null", "range", "category", "type", "outlier"):
-        single = single | ((fault == f) & _hit_row(f))
-    return single
+def hit_row(fault: Column) -> Column:
+    """The row that a file's fault changes or copies; null for other files, which draw nothing."""
+    return F.coalesce(*[F.when(fault == f, pick_index(f"{f}:row", F.col("chunk_rows"), "chunk_name"))
+                        for f in (*CELL_FAULTS, "duplicate")])
+
+
+def changed_cell(fault: Column) -> Column:
+    """The column that a single-cell fault changes, and its new text; null for other faults."""
+    def cell(column: Column, text: Column) -> Column:
+        return F.struct(column.alias("column"), text.cast("string").alias("text"))
+
+    bounds = F.array(*[F.lit(UPPER_BOUND[c]) for c in FEATURES])
+    bound = F.element_at(bounds, pick_index("range:col", len(FEATURES), "chunk_name") + 1)
+    return F.when(fault == "null", cell(_choice(FEATURES, "null:col", "chunk_name"), F.lit(None))) \
+        .when(fault == "range", cell(_choice(FEATURES, "range:col", "chunk_name"),
+                                     bound + 10 + pick_index("range:k", 41, "chunk_name"))) \
+        .when(fault == "category", cell(_choice(CATEGORY_COLUMNS, "category:col", "chunk_name"),
+                                        _choice(CATEGORY_TOKENS, "category:token", "chunk_name"))) \
+        .when(fault == "type", cell(_choice(TYPE_COLUMNS, "type:col", "chunk_name"), F.lit(TYPE_TOKEN))) \
+        .when(fault == "outlier", cell(F.lit("days_since_prior_order"), _choice(OUTLIER_VALUES, "outlier:value", "chunk_name")))
 
 
 def schema_change(fault: Column) -> tuple[Column, Column]:
@@ -110,20 +95,24 @@ def apply_faults(cells: DataFrame, fault: Column) -> DataFrame:
     cells (name → text), plus the original text columns.
     """
     t = cells.withColumn("fault", fault)
-    new = fault_columns(F.col("fault"))
-    t = t.select("chunk_name", "row_idx", "chunk_rows", "fault", *[new[c].alias(c) for c in EXTENDED_COLUMNS])
-    t = t.withColumn("hit", hit_flag(F.col("fault")))
-    copies = t.filter((F.col("fault") == "duplicate") & _hit_row("duplicate")) \
-        .withColumn("row_idx", F.col("chunk_rows")).withColumn("hit", F.lit(True))
-    t = t.unionByName(copies)
+    t = t.withColumn("hit", F.coalesce(F.col("row_idx") == hit_row(F.col("fault")), F.lit(False)))
+    t = t.withColumn("_new", F.when(F.col("hit"), changed_cell(F.col("fault"))))
+    text = [F.when(F.col("_new.column") == c, F.col("_new.text")).otherwise(F.col(c)).alias(c) for c in EXTENDED_COLUMNS]
+    # A duplicated row comes out twice, so that the rows are read and changed once.
+    own, copy = (F.struct(at.alias("row_idx"), hit.alias("hit")) for at, hit in (
+        (F.col("row_idx"), F.col("hit") & (F.col("fault") != "duplicate")), (F.col("chunk_rows"), F.lit(True))))
+    twice = F.col("hit") & (F.col("fault") == "duplicate")
+    t = t.select("chunk_name", "chunk_rows", "fault", *text, F.explode(F.when(twice, F.array(own, copy)).otherwise(F.array(own))).alias("_at"))
     add, dropped = schema_change(F.col("fault"))
+    t = t.select("chunk_name", "_at.row_idx", "chunk_rows", "fault", *EXTENDED_COLUMNS, "_at.hit", add.alias("_add"), dropped.alias("_dropped"))
+    add, dropped = F.coalesce("_add", F.lit(False)), F.col("_dropped")
     header = F.filter(F.array(*[F.lit(c) for c in EXTENDED_COLUMNS]), lambda c: c != F.coalesce(dropped, F.lit("")))
     header = F.when(add, F.concat(header, F.array(F.lit(EXTRA_COLUMN)))).otherwise(header)
     base = F.create_map(*[x for c in EXTENDED_COLUMNS for x in (F.lit(c), F.col(c))])
     cells_map = F.map_filter(base, lambda k, v: k != F.coalesce(dropped, F.lit("")))
     cells_map = F.when(add, F.map_concat(cells_map, F.create_map(F.lit(EXTRA_COLUMN), F.lit(EXTRA_VALUE)))) \
         .otherwise(cells_map)
-    return t.withColumn("header", header).withColumn("cells", cells_map)
+    return t.withColumn("header", header).withColumn("cells", cells_map).drop("_add", "_dropped")
 
 
 # A caller's fault: text rows (chunk_name, row_idx, extended columns) of the files that drew it to their changed rows.

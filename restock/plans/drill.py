@@ -43,14 +43,12 @@ def core_cells(order_lines: DataFrame) -> DataFrame:
 
 
 def file_lines(files: DataFrame) -> DataFrame:
-    """Render corrupted files as headed CSV lines ``(file_name, line_no, line)``."""
-    data = files.select("file_name", (F.col("row_idx") + 2).alias("line_no"),
-                        F.concat_ws(",", F.transform("header", lambda c: csv_cell(F.try_element_at("cells", c))))
-                        .alias("line"))
-    heads = files.filter(F.col("row_idx") == 0).select(
-        "file_name", F.lit(1).cast("long").alias("line_no"),
-        F.concat_ws(",", F.transform("header", csv_cell)).alias("line"))
-    return heads.unionByName(data)
+    """Render corrupted files, whose cells are in header order, as headed CSV lines ``(file_name, line_no, line)``."""
+    head = F.struct(F.lit(1).cast("long").alias("line_no"), F.concat_ws(",", F.transform("header", csv_cell)).alias("line"))
+    data = F.struct((F.col("row_idx") + 2).alias("line_no"),
+                    F.concat_ws(",", F.transform(F.map_values("cells"), csv_cell)).alias("line"))
+    both = F.when(F.col("row_idx") == 0, F.array(head, data)).otherwise(F.array(data))
+    return files.select("file_name", F.explode(both).alias("_l")).select("file_name", "_l.*")
 
 
 def drill_files(order_lines: DataFrame, share: float = X.FAULT_SHARE) -> DataFrame:

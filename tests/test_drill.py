@@ -111,3 +111,12 @@ def test_own_fault_runs_only_on_the_files_that_drew_it(spark):
     for wrong in ({"fault": "early", "own_faults": {"late": late}}, {"own_faults": {"null": late}}, {"fault": "late"}):
         with pytest.raises(ValueError):
             X.corrupt_files(cells, **wrong)
+
+
+def test_drill_files_are_rendered_in_one_pass(spark):
+    orders = _orders(spark, 95)
+    lines = D.file_lines(D.drill_files(orders))
+    assert "Union" not in lines._jdf.queryExecution().optimizedPlan().toString()
+    per_file = {r.file_name: r.n for r in lines.groupBy("file_name").agg(F.count("*").alias("n")).collect()}
+    assert len(per_file) == 10
+    assert all(n == (6 if name.startswith("chunk_0010") else 11) + ("duplicate" in name) for name, n in per_file.items())
