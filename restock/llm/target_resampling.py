@@ -128,7 +128,8 @@ def rank_highest(scored: DataFrame, eligible: str, percent: int) -> DataFrame:
     last_tied = _smallest(first, last, lambda high: tied.where(F.col("doc_id") <= high).count() >= room)
     drawn = F.coalesce(F.expr(eligible) & ((F.col("score") > cut) | (F.col("score") == cut) & (F.col("doc_id") <= last_tied)),
                        F.lit(False))
-    placed = global_positions(scored.where(drawn), [F.desc("score"), "doc_id"], "place")
+    ranges = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = global_positions(scored.where(drawn), [F.desc("score"), "doc_id"], "place", ranges)
     rank = F.when(F.col("place") < take, F.col("place") + 1).alias("rank")
     return placed.select(*scored.columns, rank).union(scored.where(~drawn).select("*", unranked))
 

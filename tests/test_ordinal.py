@@ -30,3 +30,12 @@ def test_rank_within_groups_across_blocks(spark):
     for g in ("a", "b"):
         mine = sorted((r.n, r.r) for r in got if r.g == g)
         assert [r for _, r in mine] == list(range(len(mine)))
+
+
+def test_global_positions_take_as_many_ranges_as_the_rows_need(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    placed = global_positions(session.range(200_000).selectExpr("199999 - id as key"), ["key"], "pos")
+    assert placed.filter("key <> pos").count() == 0 and placed.count() == 200_000
+    assert len({name for name in placed.inputFiles() if "/positions-" in name}) > 1
